@@ -46,8 +46,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None for remote URIs."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
     if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:"):]
+        return path[len("file:"):]
     if "://" in path:
         return None
     return os.path.abspath(path)
