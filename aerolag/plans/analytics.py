@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolag.operators import quality, quantiles, summaries
+from aerolag.operators import models, network, quality, quantiles, summaries
+from aerolag.session import scratch_path
 from aerolag.sources.tables import read_flights
 
 
@@ -217,3 +218,27 @@ UNION ALL SELECT {_ALL9}, 'null_date' FROM ontime_flights WHERE flight_date IS N
 UNION ALL SELECT {_ALL9}, 'bad_time' FROM ontime_flights
   WHERE crs_dep_time IS NULL OR crs_dep_time < 1 OR crs_dep_time > 2400 OR crs_dep_time % 100 > 59
 """
+
+
+# --- route network and models ----------------------------------------------------
+
+def reachable_airports(spark: SparkSession, tables_dir: str, year: int = 2008) -> DataFrame:
+    """Every airport reachable from each airport in ``year``'s network, with the fewest legs."""
+    return network.reachable_airports(read_flights(spark, tables_dir), year)
+
+
+def airport_rank_by_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport weight as the stationary share of a damped random walk over flights."""
+    return network.airport_rank(read_flights(spark, tables_dir))
+
+
+def predict_arrival_delay(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train on flights before 2008, save the model, score 2008 flights."""
+    path = model_path or scratch_path(spark, "models/arrival_delay")
+    return models.predict_arrival_delay(read_flights(spark, tables_dir), path)
+
+
+def predict_cancellation(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train on flights before 2008, save the model, score every 2008 flight."""
+    path = model_path or scratch_path(spark, "models/cancellation")
+    return models.predict_cancellation(read_flights(spark, tables_dir), path)
