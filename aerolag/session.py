@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,3 +54,29 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def ensure_parallelism(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Spread ``df`` over at least ``minimum`` partitions (default: the cluster's parallelism).
+
+    Meant for CPU-heavy per-row work (text parsing, archive expansion) fed by
+    a source with very few splits.  A large input already has more splits
+    than the cluster has cores and is returned unchanged, so no shuffle is
+    added at scale.  Streaming DataFrames are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
+
+    Larger inputs are returned unmarked, leaving the join strategy to the
+    planner (a shuffle join, which adaptive execution can still turn into a
+    broadcast or split when skewed).  The count is one extra, usually small, job.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

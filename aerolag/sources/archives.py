@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolag.session import ensure_parallelism
 from aerolag.sources import months
 
 OK = "ok"
@@ -103,13 +104,13 @@ def _inventory_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 
 def expand_archives(archives: DataFrame) -> DataFrame:
     """path, line_no, line: the month's CSV member of every readable archive."""
-    return archives.select("path", "content").mapInPandas(
+    return ensure_parallelism(archives.select("path", "content")).mapInPandas(
         _expand_batches, "path string, line_no int, line string")
 
 
 def archive_inventory(archives: DataFrame) -> DataFrame:
     """path, year, month, selected, status, csv_lines, length for every archive."""
-    checked = archives.select("path", "length", "content").mapInPandas(
+    checked = ensure_parallelism(archives.select("path", "length", "content")).mapInPandas(
         _inventory_batches, "path string, length bigint, status string, csv_lines bigint")
     return months.with_month(checked, "path", "zip").select(
         "path", "year", "month", "selected", "status", "csv_lines", "length")

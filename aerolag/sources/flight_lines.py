@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolag.session import ensure_parallelism
+
 from aerolag.functions.columns import FLIGHT_COLUMNS
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -51,7 +53,7 @@ def _parses(text: Column, parsed: Column) -> Column:
 def with_parsed_record(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the nine typed fields plus ``reason`` (null for a good line)."""
     fields = F.split(F.col(line_col), ",", -1)
-    tmp = lines.withColumn("_f", fields)
+    tmp = ensure_parallelism(lines).withColumn("_f", fields)
 
     def f(i: int) -> Column:
         return F.get(F.col("_f"), i)

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.columns import FLIGHT_COLUMNS
+from aerolag.session import broadcast_if_small, ensure_parallelism
 from aerolag.sources import months
 from aerolag.sources.flight_lines import parse_date, parse_decimal, parse_int
 
@@ -45,6 +46,10 @@ REQUIRED_COLUMNS = [
 ]
 REQUIRED_NAMES = [name for name, _ in REQUIRED_COLUMNS]
 
+# One binding row (a path and ten integers) per file; up to this many files
+# the bindings are broadcast to the line parser instead of shuffling lines.
+MAX_BROADCAST_FILES = 50_000
+
 NO_TRAILING_COMMA = "no_trailing_comma"
 WIDTH = "width"
 EMPTY_CANCELLED = "empty_cancelled"
@@ -53,7 +58,6 @@ BAD_VALUE = "bad_value"
 # One field and its terminating comma: quoted segments (with doubled quotes)
 # and runs of other characters, possessive so long text never backtracks.
 _FIELD = r'((?:"(?:[^"]++|"")*+"|[^,"]++)*+),'
-_QUOTED = r'^"(?:[^"]++|"")*+"$'
 
 
 def header_columns(line: str | Column) -> Column:
@@ -111,9 +115,10 @@ def schema_drift_report(raw_lines: DataFrame) -> DataFrame:
 
 
 def _unquote(tok: Column) -> Column:
-    """A token's value: a fully quoted token loses its quotes and doubled quotes collapse."""
-    inner = F.regexp_extract(tok, r'^"(.*)"$', 1)
-    return F.when(tok.rlike(_QUOTED), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(tok)
+    """A token's value: a quoted token loses its enclosing quotes and doubled quotes collapse."""
+    quoted = (F.length(tok) >= 2) & tok.startswith('"') & tok.endswith('"')
+    body = F.replace(F.substring(tok, F.lit(2), F.length(tok) - 2), F.lit('""'), F.lit('"'))
+    return F.when(quoted, body).otherwise(tok)
 
 
 def classified_lines(raw_lines: DataFrame, headers: DataFrame | None = None,
@@ -122,64 +127,79 @@ def classified_lines(raw_lines: DataFrame, headers: DataFrame | None = None,
 
     Columns: file_path, line_no, line, reason (null when valid) and the nine
     typed clean fields (meaningful when valid).
+
+    The work is staged in separate projections - tokens, then the nine
+    needed values, then their typed forms, then the reason - so that every
+    regular expression runs once per line or value.
     """
     if headers is None:
         headers = file_headers(raw_lines, selected_only=True, ext=ext).where(F.col("header_ok"))
-    data = raw_lines.where(F.col("line_no") > 1).select("file_path", "line_no", "line")
-    joined = data.join(headers.select("file_path", "n_columns", *[f"pos_{n}" for n in REQUIRED_NAMES]),
-                       "file_path", "inner")
+    data = ensure_parallelism(raw_lines.where(F.col("line_no") > 1).select("file_path", "line_no", "line"))
+    bindings = headers.select("file_path", "n_columns", *[f"pos_{n}" for n in REQUIRED_NAMES])
+    joined = data.join(broadcast_if_small(bindings, MAX_BROADCAST_FILES), "file_path", "inner")
     line = F.col("line")
     quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-    ends_ok = line.endswith(",") & (quotes % 2 == 0)
-    tokens = F.regexp_extract_all(line, F.lit(_FIELD), 1)
-    staged = joined.withColumn("_tok", tokens)
-
-    def value(name: str) -> Column:
-        return _unquote(F.get(F.col("_tok"), F.col(f"pos_{name}")))
-
-    texts = {clean: value(name) for name, clean in REQUIRED_COLUMNS}
-    typed = {
-        "flight_num": texts["flight_num"],
-        "carrier": texts["carrier"],
-        "origin": texts["origin"],
-        "dest": texts["dest"],
-        "flight_date": parse_date(texts["flight_date"]),
-        "crs_dep_time": parse_int(texts["crs_dep_time"]),
-        "dep_delay": parse_decimal(texts["dep_delay"]),
-        "arr_delay": parse_decimal(texts["arr_delay"]),
-    }
-    cancelled_num = parse_decimal(texts["cancelled"])
-
-    def bad(text: Column, parsed: Column) -> Column:
-        return (text != F.lit("")) & parsed.isNull()
-
-    any_bad = (bad(texts["flight_date"], typed["flight_date"])
-               | bad(texts["crs_dep_time"], typed["crs_dep_time"])
-               | bad(texts["dep_delay"], typed["dep_delay"])
-               | bad(texts["arr_delay"], typed["arr_delay"])
-               | bad(texts["cancelled"], cancelled_num))
-    reason = (F.when(~ends_ok, F.lit(NO_TRAILING_COMMA))
-              .when(F.size("_tok") != F.col("n_columns"), F.lit(WIDTH))
-              .when(texts["cancelled"] == F.lit(""), F.lit(EMPTY_CANCELLED))
+    tokens = joined.select(
+        "file_path", "line_no", "line", "n_columns",
+        (line.endswith(",") & (quotes % 2 == 0)).alias("_ends_ok"),
+        F.regexp_extract_all(line, F.lit(_FIELD), 1).alias("_tok"),
+        *[f"pos_{n}" for n in REQUIRED_NAMES])
+    values = tokens.select(
+        "file_path", "line_no", "line", "n_columns", "_ends_ok", F.size("_tok").alias("_width"),
+        F.array(*[_unquote(F.get(F.col("_tok"), F.col(f"pos_{n}"))) for n in REQUIRED_NAMES]).alias("_v"))
+
+    def text(clean: str) -> Column:
+        return F.get(F.col("_v"), [c for _, c in REQUIRED_COLUMNS].index(clean))
+
+    typed = values.select(
+        "file_path", "line_no", "line", "n_columns", "_ends_ok", "_width",
+        *[F.when(text(c) != F.lit(""), text(c)).alias(c) for c in ("flight_num", "carrier", "origin", "dest")],
+        parse_date(text("flight_date")).alias("flight_date"),
+        parse_int(text("crs_dep_time")).alias("crs_dep_time"),
+        parse_decimal(text("dep_delay")).alias("dep_delay"),
+        parse_decimal(text("arr_delay")).alias("arr_delay"),
+        parse_decimal(text("cancelled")).alias("_cancelled_num"),
+        *[text(c).alias(f"_t_{c}") for c in ("flight_date", "crs_dep_time", "dep_delay", "arr_delay",
+                                             "cancelled")])
+
+    def bad(clean: str, parsed: str) -> Column:
+        return (F.col(f"_t_{clean}") != F.lit("")) & F.col(parsed).isNull()
+
+    any_bad = (bad("flight_date", "flight_date") | bad("crs_dep_time", "crs_dep_time")
+               | bad("dep_delay", "dep_delay") | bad("arr_delay", "arr_delay")
+               | bad("cancelled", "_cancelled_num"))
+    reason = (F.when(~F.col("_ends_ok"), F.lit(NO_TRAILING_COMMA))
+              .when(F.col("_width") != F.col("n_columns"), F.lit(WIDTH))
+              .when(F.col("_t_cancelled") == F.lit(""), F.lit(EMPTY_CANCELLED))
               .when(any_bad, F.lit(BAD_VALUE)))
-    out = {k: F.when(v != F.lit(""), v) if k in ("flight_num", "carrier", "origin", "dest") else v
-           for k, v in typed.items()}
-    out["cancelled"] = cancelled_num == F.lit(1.0)
-    return staged.select("file_path", "line_no", "line", reason.alias("reason"),
-                         *[out[c].alias(c) for c in FLIGHT_COLUMNS])
+    return typed.select("file_path", "line_no", "line", reason.alias("reason"),
+                        *[c for c in FLIGHT_COLUMNS if c != "cancelled"],
+                        (F.col("_cancelled_num") == F.lit(1.0)).alias("cancelled"))
+
+
+def keep_rows(df: DataFrame, cond: Column, cols: list[Column]) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, projected to ``cols``.
+
+    Written as a generator over a one-element array rather than a filter: a
+    filter would be pushed below the projections that compute ``cond`` and
+    repeat their work, while a generator evaluates it once per row.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*cols)))))
 
 
 def clean_raw_lines(raw_lines: DataFrame, ext: str = "csv") -> DataFrame:
     """source_file, source_line and the nine clean flight fields of every valid line."""
-    rows = classified_lines(raw_lines, ext=ext).where(F.col("reason").isNull())
-    return rows.select(F.col("file_path").alias("source_file"),
-                       F.col("line_no").cast("int").alias("source_line"), *FLIGHT_COLUMNS)
+    rows = classified_lines(raw_lines, ext=ext)
+    return keep_rows(rows, F.col("reason").isNull(),
+                     [F.col("file_path").alias("source_file"),
+                      F.col("line_no").cast("int").alias("source_line"), *FLIGHT_COLUMNS])
 
 
 def quarantine_bad_raw_rows(raw_lines: DataFrame, ext: str = "csv") -> DataFrame:
     """file_path, line_no, reason, line for every rejected data line of selected files."""
-    rows = classified_lines(raw_lines, ext=ext).where(F.col("reason").isNotNull())
-    return rows.select("file_path", "line_no", "reason", "line")
+    rows = classified_lines(raw_lines, ext=ext)
+    return keep_rows(rows, F.col("reason").isNotNull(),
+                     [F.col("file_path"), F.col("line_no"), F.col("reason"), F.col("line")])
 
 
 def monthly_row_counts(raw_lines: DataFrame) -> DataFrame:
