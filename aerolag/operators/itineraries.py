@@ -1,8 +1,8 @@
 """Two-leg itineraries: X -> Y in the morning, Y -> Z two days later in the afternoon.
 
-The original job paired every eligible flight with every other one (a
-cartesian product) and then kept the pair with the least total arrival delay
-per (X, Y, Z, start date).  Once (X, Y, Z, date) is fixed nothing links the
+Pairing every eligible flight with every other one (a cartesian product) and
+keeping the pair with the least total arrival delay per (X, Y, Z, start date)
+would test n^2 pairs.  Once (X, Y, Z, date) is fixed nothing links the
 choice of the first leg to the choice of the second, so the best pair is the
 best first leg joined to the best second leg.  Every leg is therefore reduced
 to one row per (origin, dest, date, half of day) *before* the join, and each

@@ -8,8 +8,8 @@ The three classic rankings are
 
 A flight counts when it was not cancelled and has the ranked delay; the score
 is the plain mean, with no minimum sample size.  ``order='worst_first'`` (the
-default) lists the highest mean delay first, which is what the original job
-computed although its comments speak of best on-time performance;
+default) lists the highest mean delay first - the delay report the text
+lines have always carried, even where it is described as on-time performance;
 ``order='best_first'`` lists the lowest first, which changes which items
 survive the cut, not only their order.  Ties go to the item code, ascending,
 with null last, so results are deterministic.

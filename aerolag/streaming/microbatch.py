@@ -1,7 +1,7 @@
 """Per-micro-batch delay queries over the landed-file stream.
 
-Each micro-batch is answered on its own, exactly like the original DStream
-job: averages cover one batch and two legs only pair inside one batch.  All
+Each micro-batch is answered on its own: averages cover one batch and two
+legs only pair inside one batch, so every batch yields a self-contained report.  All
 query work happens inside ``foreachBatch`` on an ordinary batch DataFrame
 (window functions and self-joins are not allowed on a streaming DataFrame,
 and a streaming aggregation would carry state across batches).

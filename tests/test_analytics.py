@@ -1,3 +1,5 @@
+"""Tests; every flight row and raw line written inline here is made up for the tests."""
+
 from __future__ import annotations
 
 import math
@@ -114,6 +116,7 @@ def test_dedupe_laws(spark, tiny_dir):
 
 def test_rule_violations_by_hand(spark):
     from aerolag.operators import quality
+    # made-up records, each breaking known rules
     f = flights_df(spark, """
 1,AA,ORD,ORD,2008-01-03,0960,1.00,1.00,0
 2,,ord,DFW,,2400,1.00,1.00,0

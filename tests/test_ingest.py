@@ -1,3 +1,5 @@
+"""Tests; every flight row and raw line written inline here is made up for the tests."""
+
 from __future__ import annotations
 
 import datetime as dt
@@ -14,6 +16,8 @@ from aerolag.sources import archives, months, raw_csv
 from aerolag.sources.tables import read_flights
 from tests.helpers import assert_matches_sql, norm_rows
 
+# Made-up raw monthly files for the test; the second reorders the columns and
+# repeats Origin.  The bad-line cases below corrupt them on purpose.
 RAW_2008_1 = [
     '"Year","FlightDate","UniqueCarrier","FlightNum","Origin","OriginCityName","Dest","CRSDepTime",'
     '"DepDelay","ArrDelay","Cancelled",',

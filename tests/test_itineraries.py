@@ -1,3 +1,5 @@
+"""Tests; every flight row and raw line written inline here is made up for the tests."""
+
 from __future__ import annotations
 
 import datetime as dt
@@ -8,6 +10,8 @@ from aerolag.operators import itineraries, rendering
 from aerolag.plans import rankings as jobs
 from tests.helpers import assert_matches_sql, flights_df
 
+# Made-up flights for the test: edge times (1159, 1200, 1201, 2400), a leap day,
+# cancelled and delay-less legs, and trips that cross the year boundary.
 ITINERARY_FLIGHTS = """
 11,AA,ORD,DFW,2008-02-28,0800,0.00,10.00,0
 12,UA,ORD,DFW,2008-02-28,1159,,-5.00,0

@@ -1,3 +1,5 @@
+"""Tests; every flight row and raw line written inline here is made up for the tests."""
+
 from __future__ import annotations
 
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""Tests; every flight row and raw line written inline here is made up for the tests."""
+
 from __future__ import annotations
 
 from collections import defaultdict, deque
@@ -30,6 +32,7 @@ def _bfs_pairs(edges):
 
 
 def test_reachability_by_hand(spark):
+    # made-up network: a three-airport cycle, a cancelled edge, a 2007 edge and a self-loop
     f = flights_df(spark, """
 1,AA,AAA,BBB,2008-01-01,0900,0.00,0.00,0
 2,AA,BBB,CCC,2008-01-01,0900,0.00,0.00,0

@@ -1,3 +1,5 @@
+"""Tests; every flight row and raw line written inline here is made up for the tests."""
+
 from __future__ import annotations
 
 import pytest
@@ -6,7 +8,7 @@ from aerolag.operators import rankings, rendering
 from aerolag.plans import rankings as jobs
 from tests.helpers import assert_matches_sql, flights_df
 
-# Flight 2 has only a departure delay and flight 5 only an arrival delay;
+# Made-up flights for the test.  Flight 2 has only a departure delay and flight 5 only an arrival delay;
 # flight 3 is from 2007 and still counts; flight 6 is cancelled but has
 # delays; LAX has no eligible flight; AA and DL tie at ORD.
 RANKING_FLIGHTS = """
