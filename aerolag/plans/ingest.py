@@ -85,6 +85,19 @@ def clean_monthly_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_archive_lines(read_archives(spark, tables_dir))
 
 
+def quarantine_archive_lines(archive_df: DataFrame) -> DataFrame:
+    """file_path (the archive), line_no, reason, line for every rejected data line
+    of the month CSV inside selected archives."""
+    selected = months.with_month(archive_df, "path", "zip").where(F.col("selected"))
+    lines = archives.expand_archives(selected.select("path", "content")) \
+        .withColumnRenamed("path", "file_path")
+    return raw_csv.quarantine_bad_raw_rows(lines, ext="zip")
+
+
+def quarantine_bad_archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quarantine_archive_lines(read_archives(spark, tables_dir))
+
+
 def clean_archives_to_table(spark: SparkSession, archive_df: DataFrame, table_path: str,
                             quarantine_path: str | None = None) -> dict[str, DataFrame]:
     """Expand, clean and store archives; returns the archive inventory report."""

@@ -179,3 +179,15 @@ def test_row_counts_add_up(spark, small_dir):
     assert coverage.count() == 240
     total_clean = ingest.clean_raw_monthly_files(spark, small_dir).count()
     assert coverage.agg(F.sum("clean_rows")).first()[0] == total_clean
+
+
+def test_archive_lines_split_into_clean_and_quarantined(spark, small_dir):
+    from aerolag.sources.tables import read_archives
+    arch = read_archives(spark, small_dir)
+    clean = ingest.clean_archive_lines(arch).count()
+    bad = ingest.quarantine_archive_lines(arch).count()
+    sel = months.with_month(arch, "path", "zip").where("selected")
+    lines = archives.expand_archives(sel.select("path", "content")).withColumnRenamed("path", "file_path")
+    ok_files = raw_csv.file_headers(lines, selected_only=True, ext="zip").where("header_ok").select("file_path")
+    data_lines = lines.where("line_no > 1").join(ok_files, "file_path").count()
+    assert clean + bad == data_lines
