@@ -116,8 +116,18 @@ def archive_inventory(archives: DataFrame) -> DataFrame:
         "path", "year", "month", "selected", "status", "csv_lines", "length")
 
 
-def read_archive_files(spark: SparkSession, path: str, path_glob: str = "*.zip") -> DataFrame:
-    """Archives under ``path`` (any Hadoop URI), recursively, in binary-file shape."""
-    return (spark.read.format("binaryFile").option("pathGlobFilter", path_glob)
-            .option("recursiveFileLookup", True).load(path)
-            .select(F.col("path"), "modification_time", "length", "content"))
+def read_archive_files(spark: SparkSession, path: str, path_glob: str = "*.zip",
+                       selected_only: bool = False) -> DataFrame:
+    """Archives under ``path`` (any Hadoop URI), recursively, in binary-file shape.
+
+    With ``selected_only`` the loader's month selection is applied to
+    ``_metadata.file_path``, which Spark evaluates per file before reading,
+    so archives of unselected months are never read.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", path_glob)
+             .option("recursiveFileLookup", True).load(path))
+    if selected_only:
+        meta = F.col("_metadata.file_path")
+        files = files.where(months.is_selected(months.year_of_path(meta, "zip"),
+                                               months.month_of_path(meta, "zip")))
+    return files.select(F.col("path"), F.col("modificationTime").alias("modification_time"), "length", "content")

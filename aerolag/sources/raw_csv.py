@@ -64,12 +64,11 @@ def header_columns(line: str | Column) -> Column:
     """A header line's column names: split at commas, without the empty piece
     after a trailing comma, each name stripped of enclosing double quotes."""
     c = F.col(line) if isinstance(line, str) else line
-    pieces = F.split(c, ",", -1)
-    trimmed = F.when(F.element_at(pieces, -1) == F.lit(""),
-                     F.slice(pieces, F.lit(1), F.size(pieces) - 1)).otherwise(pieces)
-    return F.transform(trimmed, lambda x: F.when(
-        (F.length(x) >= 2) & x.startswith('"') & x.endswith('"'),
-        F.regexp_extract(x, r'^"(.*)"$', 1)).otherwise(x))
+    # strip the quotes enclosing a whole piece; no lambda, so it stays in generated code
+    unquoted = F.regexp_replace(c, r'(^|,)"([^,]*)"(?=,|$)', "$1$2")
+    pieces = F.split(unquoted, ",", -1)
+    return F.when(F.element_at(pieces, -1) == F.lit(""),
+                  F.slice(pieces, F.lit(1), F.size(pieces) - 1)).otherwise(pieces)
 
 
 def file_headers(raw_lines: DataFrame, selected_only: bool = False, ext: str = "csv") -> DataFrame:

@@ -191,3 +191,25 @@ def test_archive_lines_split_into_clean_and_quarantined(spark, small_dir):
     ok_files = raw_csv.file_headers(lines, selected_only=True, ext="zip").where("header_ok").select("file_path")
     data_lines = lines.where("line_no > 1").join(ok_files, "file_path").count()
     assert clean + bad == data_lines
+
+
+def test_binary_archive_reader_skips_unselected_months(spark, scratch):
+    good = _zip_bytes({"On_Time_On_Time_Performance_2008_1.csv": "\n".join(RAW_2008_1) + "\n"})
+    folder = os.path.join(scratch, "arch", "2008")
+    os.makedirs(folder)
+    for m in (1, 11):
+        with open(os.path.join(folder, f"On_Time_On_Time_Performance_2008_{m}.zip"), "wb") as fh:
+            fh.write(good)
+    every = archives.read_archive_files(spark, os.path.join(scratch, "arch"))
+    chosen = archives.read_archive_files(spark, os.path.join(scratch, "arch"), selected_only=True)
+    assert every.count() == 2
+    assert [r.path.rsplit("/", 1)[-1] for r in chosen.collect()] == ["On_Time_On_Time_Performance_2008_1.zip"]
+    assert len(ingest.clean_archive_lines(chosen).collect()) == 4
+
+
+def test_query_lines_land_in_one_folder_per_query(spark, tiny_dir, scratch):
+    from aerolag.sinks.lines import write_query_lines
+    written = write_query_lines(read_flights(spark, tiny_dir), os.path.join(scratch, "out"))
+    assert sorted(written) == ["carriers_by_origin", "carriers_by_route", "destinations_by_origin",
+                               "itineraries"]
+    assert spark.read.text(written["carriers_by_origin"]).count() > 0
