@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolag.functions.columns import operated_with
+from aerolag.functions.columns import operated, operated_with
 from aerolag.operators.topk import top_k_per_group
 
 WORST_FIRST = "worst_first"
@@ -56,6 +56,43 @@ def ranked_mean_delay(flights: DataFrame, group_cols: Sequence[str], item_col: s
     return ranked.select(*group_cols, "rank", item_col, avg_col)
 
 
+def delay_sums(flights: DataFrame) -> DataFrame:
+    """origin, dest, carrier with sums and counts of both delays over eligible flights.
+
+    One pass feeds all three rankings: departure-delay rankings sum the
+    ``dep_*`` columns over destinations or carriers, the route ranking uses
+    the rows as they are.  Its size is routes times carriers, however many
+    flights there are.
+    """
+    dep_ok, arr_ok = operated_with("dep_delay"), operated_with("arr_delay")
+    return (flights.where(operated())
+            .groupBy("origin", "dest", "carrier")
+            .agg(F.sum(F.when(dep_ok, F.col("dep_delay"))).alias("dep_sum"),
+                 F.count(F.when(dep_ok, 1)).alias("dep_n"),
+                 F.sum(F.when(arr_ok, F.col("arr_delay"))).alias("arr_sum"),
+                 F.count(F.when(arr_ok, 1)).alias("arr_n")))
+
+
+def ranked_from_sums(sums: DataFrame, group_cols: Sequence[str], item_col: str, prefix: str,
+                     avg_col: str, k: int = 10, order: str = WORST_FIRST) -> DataFrame:
+    """A ranking computed from ``delay_sums`` rather than from the flights."""
+    means = (sums.where(F.col(f"{prefix}_n") > 0)
+             .groupBy(*group_cols, item_col)
+             .agg((F.sum(f"{prefix}_sum") / F.sum(f"{prefix}_n")).alias(avg_col)))
+    score = F.col(avg_col).desc() if order == WORST_FIRST else F.col(avg_col).asc()
+    ranked = top_k_per_group(means, group_cols, [score, F.col(item_col).asc_nulls_last()], k)
+    return ranked.select(*group_cols, "rank", item_col, avg_col)
+
+
+def all_three_rankings(flights: DataFrame, k: int = 10,
+                       order: str = WORST_FIRST) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(carriers by origin, destinations by origin, carriers by route) from ``delay_sums``."""
+    sums = delay_sums(flights)
+    return (ranked_from_sums(sums, ["origin"], "carrier", "dep", "avg_dep_delay", k, order),
+            ranked_from_sums(sums, ["origin"], "dest", "dep", "avg_dep_delay", k, order),
+            ranked_from_sums(sums, ["origin", "dest"], "carrier", "arr", "avg_arr_delay", k, order))
+
+
 def top_carriers_by_origin(flights: DataFrame, k: int = 10, order: str = WORST_FIRST) -> DataFrame:
     """origin, rank, carrier, avg_dep_delay."""
     return ranked_mean_delay(flights, ["origin"], "carrier", "dep_delay", "avg_dep_delay", k, order)

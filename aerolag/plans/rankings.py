@@ -198,10 +198,7 @@ def best_leg_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ranking_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flights = read_flights(spark, tables_dir)
-    return rendering.all_ranking_lines(rankings.top_carriers_by_origin(flights),
-                                       rankings.top_destinations_by_origin(flights),
-                                       rankings.top_carriers_by_route(flights))
+    return rendering.ranking_lines_one_pass(read_flights(spark, tables_dir))
 
 
 def itinerary_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

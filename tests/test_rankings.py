@@ -6,7 +6,7 @@ import pytest
 
 from aerolag.operators import rankings, rendering
 from aerolag.plans import rankings as jobs
-from tests.helpers import assert_matches_sql, flights_df
+from tests.helpers import assert_matches_sql, flights_df, norm_rows
 
 # Made-up flights for the test.  Flight 2 has only a departure delay and flight 5 only an arrival delay;
 # flight 3 is from 2007 and still counts; flight 6 is cancelled but has
@@ -94,3 +94,24 @@ def test_rankings_match_sql(spark, small_dir, job, sql):
 def test_ranking_plan_stays_in_the_jvm(spark, small_dir):
     plan = jobs.top_carriers_by_origin(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_rankings_from_one_aggregation_equal_direct_rankings(spark, small_dir):
+    from aerolag.sources.tables import read_flights
+    f = read_flights(spark, small_dir)
+    q1, q2, q3 = rankings.all_three_rankings(f)
+    assert norm_rows(q1.collect()) == norm_rows(rankings.top_carriers_by_origin(f).collect())
+    assert norm_rows(q2.collect()) == norm_rows(rankings.top_destinations_by_origin(f).collect())
+    assert norm_rows(q3.collect()) == norm_rows(rankings.top_carriers_by_route(f).collect())
+
+
+def test_ranking_lines_scan_once_and_match_separate_rankings(spark, small_dir):
+    from aerolag.sources.tables import read_flights
+    one = jobs.ranking_lines(spark, small_dir)
+    text = one._jdf.queryExecution().executedPlan().toString()
+    assert text.count("FileScan parquet") == 1
+    f = read_flights(spark, small_dir)
+    separate = rendering.all_ranking_lines(rankings.top_carriers_by_origin(f),
+                                           rankings.top_destinations_by_origin(f),
+                                           rankings.top_carriers_by_route(f))
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, separate.collect()))
