@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.columns import operated
+from aerolag.session import checkpoint_root
 
 ARRIVAL_GROUPINGS = [None, "carrier", "origin", "dest", "dep_hour"]
 MIN_GROUP_FLIGHTS = 50
@@ -59,32 +60,43 @@ def _validation_cutoff(train: DataFrame) -> _dt.date:
 
 # --- arrival delay ----------------------------------------------------------------
 
+_ALL = "all"
+
+
+def _tag_groupings(df: DataFrame, groupings: list[str | None], keep: list[str]) -> DataFrame:
+    """One row per input row and candidate grouping: grouping name, group key as text, ``keep``."""
+    tags = [F.struct(F.lit(g or _ALL).alias("grouping"),
+                     (F.col(g).cast("string") if g else F.lit(None).cast("string")).alias("key"),
+                     *[F.col(c) for c in keep])
+            for g in groupings]
+    return df.select(F.inline(F.array(*tags)))
+
+
+def _group_medians(df: DataFrame, groupings: list[str | None]) -> DataFrame:
+    """grouping, key, n, offset: residual medians for every candidate grouping in one aggregation."""
+    return (_tag_groupings(df, groupings, ["r"]).groupBy("grouping", "key")
+            .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("r", 0.5, _ACCURACY).alias("offset")))
+
+
 class ArrivalDelayModel:
-    """Predicts arr_delay as dep_delay plus a median residual, overall or per group."""
+    """Predicts arr_delay as dep_delay plus a median residual, overall or per group.
+
+    ``offsets`` holds (key, offset) for the chosen grouping; groups with fewer
+    than MIN_GROUP_FLIGHTS training flights use the overall median.
+    """
 
     def __init__(self, grouping: str | None, overall: float, offsets: DataFrame | None):
         self.grouping = grouping
         self.overall = overall
         self.offsets = offsets
 
-    @staticmethod
-    def _fit(train: DataFrame, grouping: str | None) -> ArrivalDelayModel:
-        overall = train.agg(F.percentile_approx("r", 0.5, _ACCURACY)).first()[0]
-        offsets = None
-        if grouping is not None:
-            offsets = (train.groupBy(grouping)
-                       .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("r", 0.5, _ACCURACY).alias("offset"))
-                       .where(F.col("n") >= MIN_GROUP_FLIGHTS).select(grouping, "offset"))
-        return ArrivalDelayModel(grouping, float(overall), offsets)
-
     def transform(self, df: DataFrame) -> DataFrame:
         scored = _with_hour(df)
         if self.grouping is None:
             offset = F.lit(self.overall)
         else:
-            # group keys compare null-safely: a null carrier is its own group
-            scored = scored.join(self.offsets.withColumnRenamed(self.grouping, "_k"),
-                                 scored[self.grouping].eqNullSafe(F.col("_k")), "left").drop("_k")
+            key = scored[self.grouping].cast("string")
+            scored = scored.join(self.offsets, key.eqNullSafe(self.offsets["key"]), "left").drop("key")
             offset = F.coalesce(F.col("offset"), F.lit(self.overall))
         return scored.withColumn("predicted_arr_delay", F.col("dep_delay") + offset) \
             .drop("offset", "dep_hour")
@@ -107,23 +119,40 @@ def _arrival_rows(flights: DataFrame) -> DataFrame:
     return flights.where(operated() & F.col("dep_delay").isNotNull() & F.col("arr_delay").isNotNull())
 
 
+def _offsets(medians: DataFrame, grouping: str) -> DataFrame:
+    return (medians.where((F.col("grouping") == grouping) & (F.col("n") >= MIN_GROUP_FLIGHTS))
+            .select("key", "offset"))
+
+
 def fit_arrival_delay(flights: DataFrame, cutoff: _dt.date = _START) -> ArrivalDelayModel:
-    """Choose the residual grouping on held-out training days, then refit on all training days."""
+    """Choose the residual grouping on held-out training days, then refit on all training days.
+
+    Four passes over the training rows, none cached: the date split, one
+    aggregation of every candidate's medians on the earlier days, one
+    aggregation scoring every candidate on the later days, and the refit.
+    """
+    checkpoint_root(flights.sparkSession)
     train = _with_hour(_arrival_rows(flights).where(_before(cutoff))) \
-        .withColumn("r", F.col("arr_delay") - F.col("dep_delay")).cache()
+        .withColumn("r", F.col("arr_delay") - F.col("dep_delay"))
     split = _validation_cutoff(train)
     early, late = train.where(_before(split)), train.where(~_before(split))
-    best, best_err = None, None
-    for grouping in ARRIVAL_GROUPINGS:
-        model = ArrivalDelayModel._fit(early, grouping)
-        err = (model.transform(late).agg(F.avg(F.abs(F.col("predicted_arr_delay") - F.col("arr_delay"))))
-               .first()[0])
-        if err is not None and (best_err is None or err < best_err - 1e-12):
-            best, best_err = grouping, err
-    model = ArrivalDelayModel._fit(train, best)
-    if model.offsets is not None:
-        model.offsets = model.offsets.cache()
-    return model
+    # one row per candidate group: small, so it is checkpointed and reused
+    medians = _group_medians(early, ARRIVAL_GROUPINGS).checkpoint()
+    overall_early = medians.where(F.col("grouping") == _ALL).first()["offset"]
+    usable = medians.where((F.col("grouping") == _ALL) | (F.col("n") >= MIN_GROUP_FLIGHTS)) \
+        .select(F.col("grouping").alias("mg"), F.col("key").alias("mk"), "offset")
+    tagged = _tag_groupings(late, ARRIVAL_GROUPINGS, ["r"])
+    joined = tagged.join(usable, (F.col("grouping") == F.col("mg")) & F.col("key").eqNullSafe(F.col("mk")),
+                         "left")
+    errors = (joined.groupBy("grouping")
+              .agg(F.avg(F.abs(F.col("r") - F.coalesce(F.col("offset"), F.lit(overall_early)))).alias("mae"))
+              .collect())
+    err = {r.grouping: r.mae for r in errors if r.mae is not None}
+    best = min(ARRIVAL_GROUPINGS, key=lambda g: (err.get(g or _ALL, float("inf")), ARRIVAL_GROUPINGS.index(g)))
+    final = _group_medians(train, [None] if best is None else [None, best])
+    overall = final.where(F.col("grouping") == _ALL).first()["offset"]
+    offsets = None if best is None else _offsets(final, best).checkpoint()
+    return ArrivalDelayModel(best, float(overall), offsets)
 
 
 def predict_arrival_delay(flights: DataFrame, model_path: str | None = None,
@@ -165,7 +194,7 @@ def _brier(scored: DataFrame, p: F.Column) -> float:
 
 def fit_cancellation(flights: DataFrame, cutoff: _dt.date = _START) -> tuple[PipelineModel | None, float]:
     """(pipeline model or None for the constant rate, training cancellation rate)."""
-    train = _cancel_features(flights.where(_before(cutoff))).cache()
+    train = _cancel_features(flights.where(_before(cutoff)))
     rate = train.agg(F.avg("label")).first()[0] or 0.0
     split = _validation_cutoff(train)
     early, late = train.where(_before(split)), train.where(~_before(split))
