@@ -42,15 +42,39 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_csv.schema_drift_report(read_raw_lines(spark, tables_dir))
 
 
+class BadDeliveryError(ValueError):
+    """A delivery holds a file without a required column or a malformed line."""
+
+
+def check_raw_delivery(raw_lines: DataFrame, ext: str = "csv") -> None:
+    """Raise ``BadDeliveryError`` naming the first bad file or line of the selected files."""
+    missing = (raw_csv.file_headers(raw_lines, selected_only=True, ext=ext)
+               .where(~F.col("header_ok")).select("file_path").orderBy("file_path").limit(1).collect())
+    if missing:
+        raise BadDeliveryError(f"{missing[0].file_path}: lacks one of {', '.join(raw_csv.REQUIRED_NAMES)}")
+    bad = (raw_csv.quarantine_bad_raw_rows(raw_lines, ext=ext)
+           .orderBy("file_path", "line_no").limit(1).collect())
+    if bad:
+        raise BadDeliveryError(f"{bad[0].file_path}, line {bad[0].line_no}: {bad[0].reason}")
+
+
 def clean_raw_files_to_table(spark: SparkSession, raw_lines: DataFrame, table_path: str,
-                             quarantine_path: str | None = None) -> dict[str, DataFrame]:
+                             quarantine_path: str | None = None,
+                             on_error: str = "quarantine") -> dict[str, DataFrame]:
     """Clean raw lines into the flight table at ``table_path``.
 
-    Months present in the cleaned rows replace their partitions.  Rejected
-    lines go to ``quarantine_path`` (Parquet) when given.  Returns the
-    per-file report (header check and counts) and the schema-drift report,
-    so files lacking a required column are seen rather than skipped silently.
+    Months present in the cleaned rows replace their partitions.  With
+    ``on_error="quarantine"`` (default) rejected lines go to
+    ``quarantine_path`` (Parquet) when given and the load carries on; with
+    ``on_error="fail"`` a file lacking a required column or any malformed
+    line stops the load before anything is written.  Returns the per-file
+    report (header check and counts) and the schema-drift report, so files
+    lacking a required column are seen rather than skipped silently.
     """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    if on_error == "fail":
+        check_raw_delivery(raw_lines)
     clean = raw_csv.clean_raw_lines(raw_lines)
     flight_table.write_flight_table(clean.select(*FLIGHT_COLUMNS), table_path, replace_months=True)
     if quarantine_path:
@@ -99,11 +123,22 @@ def quarantine_bad_archive_rows(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def clean_archives_to_table(spark: SparkSession, archive_df: DataFrame, table_path: str,
-                            quarantine_path: str | None = None) -> dict[str, DataFrame]:
-    """Expand, clean and store archives; returns the archive inventory report."""
+                            quarantine_path: str | None = None,
+                            on_error: str = "quarantine") -> dict[str, DataFrame]:
+    """Expand, clean and store archives; returns the archive inventory report.
+
+    ``on_error="fail"`` stops before writing when a selected archive is
+    unreadable or lacks its month's CSV, or when any line is malformed.
+    """
     selected = months.with_month(archive_df, "path", "zip").where(F.col("selected"))
     lines = archives.expand_archives(selected.select("path", "content")) \
         .withColumnRenamed("path", "file_path")
+    if on_error == "fail":
+        broken = (archives.archive_inventory(selected.select("path", "length", "content"))
+                  .where(F.col("status") != archives.OK).orderBy("path").limit(1).collect())
+        if broken:
+            raise BadDeliveryError(f"{broken[0].path}: {broken[0].status}")
+        check_raw_delivery(lines, ext="zip")
     clean = raw_csv.clean_raw_lines(lines, ext="zip")
     flight_table.write_flight_table(clean.select(*FLIGHT_COLUMNS), table_path, replace_months=True)
     if quarantine_path:

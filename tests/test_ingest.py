@@ -213,3 +213,19 @@ def test_query_lines_land_in_one_folder_per_query(spark, tiny_dir, scratch):
     assert sorted(written) == ["carriers_by_origin", "carriers_by_route", "destinations_by_origin",
                                "itineraries"]
     assert spark.read.text(written["carriers_by_origin"]).count() > 0
+
+
+def test_fail_mode_names_the_bad_file_and_line(spark, scratch):
+    import pytest as _pytest
+    no_dest = [RAW_2008_1[0].replace('"Dest",', '"Dst",')] + RAW_2008_1[1:]
+    with _pytest.raises(ingest.BadDeliveryError, match="2008_1.csv: lacks"):
+        ingest.clean_raw_files_to_table(spark, raw_df(spark, {P1: no_dest}), os.path.join(scratch, "t"),
+                                        on_error="fail")
+    short = RAW_2008_1[:2] + [RAW_2008_1[2][:-1]] + RAW_2008_1[3:]
+    with _pytest.raises(ingest.BadDeliveryError, match="line 3: no_trailing_comma"):
+        ingest.clean_raw_files_to_table(spark, raw_df(spark, {P1: short}), os.path.join(scratch, "t"),
+                                        on_error="fail")
+    assert not os.path.exists(os.path.join(scratch, "t"))
+    ingest.clean_raw_files_to_table(spark, raw_df(spark, {P1: RAW_2008_1}), os.path.join(scratch, "t"),
+                                    on_error="fail")
+    assert flight_table.read_flight_table(spark, os.path.join(scratch, "t")).count() == 4
