@@ -73,3 +73,24 @@ def test_trips_equal_all_pairs_brute_force(spark, rows):
     df = spark.createDataFrame(rows, FLIGHT_SCHEMA).repartition(3)
     got = {tuple(r) for r in itineraries.best_two_leg_trips(df).collect()}
     assert got == brute_trips(rows)
+
+
+def test_exact_percentiles_on_many_distinct_values(spark):
+    import math
+    import random
+
+    from aerolag.operators.quantiles import exact_percentiles
+    rnd = random.Random(7)
+    rows = []
+    for g, n in (("big", 150000), ("small", 37), (None, 20000)):
+        for _ in range(n):
+            v = rnd.choice([rnd.gauss(0, 50), round(rnd.uniform(-20, 20), 1), 3.0])
+            rows.append((g, v))
+    df = spark.createDataFrame(rows, "g string, v double").repartition(8)
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", [50, 90, 99]).collect()}
+    for g in ("big", "small", None):
+        vals = sorted(v for k, v in rows if k == g)
+        n = len(vals)
+        assert got[g].flights == n
+        for p in (50, 90, 99):
+            assert got[g][f"p{p}"] == vals[math.ceil(p * n / 100) - 1]
