@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolag.functions.rows import keep_rows
 from aerolag.session import ensure_parallelism
 
 from aerolag.functions.columns import FLIGHT_COLUMNS
@@ -87,11 +88,11 @@ def parse_flight_lines(lines: DataFrame, keep: list[str] | None = None) -> DataF
     """
     keep = ["file_name", "line_no"] if keep is None else keep
     parsed = with_parsed_record(lines)
-    return parsed.where(F.col("reason").isNull()).select(*keep, *FLIGHT_COLUMNS)
+    return keep_rows(parsed, F.col("reason").isNull(), [*keep, *FLIGHT_COLUMNS])
 
 
 def flight_line_rejects(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """file_name, line_no, reason, line for every line that is not a good record."""
     keep = ["file_name", "line_no"] if keep is None else keep
     parsed = with_parsed_record(lines)
-    return parsed.where(F.col("reason").isNotNull()).select(*keep, "reason", "line")
+    return keep_rows(parsed, F.col("reason").isNotNull(), [*keep, "reason", "line"])

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.columns import FLIGHT_COLUMNS
+from aerolag.functions.rows import keep_rows
 from aerolag.session import broadcast_if_small, ensure_parallelism
 from aerolag.sources import months
 from aerolag.sources.flight_lines import parse_date, parse_decimal, parse_int
@@ -176,16 +177,6 @@ def classified_lines(raw_lines: DataFrame, headers: DataFrame | None = None,
                         (F.col("_cancelled_num") == F.lit(1.0)).alias("cancelled"))
 
 
-def keep_rows(df: DataFrame, cond: Column, cols: list[Column]) -> DataFrame:
-    """Rows of ``df`` where ``cond`` holds, projected to ``cols``.
-
-    Written as a generator over a one-element array rather than a filter: a
-    filter would be pushed below the projections that compute ``cond`` and
-    repeat their work, while a generator evaluates it once per row.
-    """
-    return df.select(F.inline(F.when(cond, F.array(F.struct(*cols)))))
-
-
 def clean_raw_lines(raw_lines: DataFrame, ext: str = "csv") -> DataFrame:
     """source_file, source_line and the nine clean flight fields of every valid line."""
     rows = classified_lines(raw_lines, ext=ext)

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from aerolag.functions.columns import FLIGHT_COLUMNS, date_month, date_year, event_time_of, operated_with
+from aerolag.functions.rows import keep_rows
 from aerolag.operators.topk import top_k_per_group
 from aerolag.sources.flight_lines import with_parsed_record
 
@@ -47,9 +48,9 @@ def start_ingest(lines: DataFrame, table_path: str, quarantine_path: str, checkp
     """Append good lines to the flight table (partitioned by year and month) and
     bad lines, with their reason, to the quarantine table."""
     parsed = with_parsed_record(lines)
-    good = (parsed.where(F.col("reason").isNull())
-            .select(*INGEST_COLUMNS, date_year().alias("year"), date_month().alias("month")))
-    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "file_time", "reason", "line")
+    good = keep_rows(parsed, F.col("reason").isNull(),
+                     [*INGEST_COLUMNS, date_year().alias("year"), date_month().alias("month")])
+    bad = keep_rows(parsed, F.col("reason").isNotNull(), ["file_name", "line_no", "file_time", "reason", "line"])
     ckpt = checkpoint_dir.rstrip("/")
     table_writer = (good.writeStream.format("parquet").option("path", table_path)
                     .option("checkpointLocation", f"{ckpt}/table").partitionBy("year", "month")
@@ -87,8 +88,8 @@ def start_dedupe(lines: DataFrame, table_path: str, checkpoint_dir: str, availab
                  processing_time: str | None = None) -> StreamingQuery:
     """Append each distinct good line text once, at its first arrival
     (landing time, then file name, then line number)."""
-    good = (with_parsed_record(lines).where(F.col("reason").isNull())
-            .select("line", "file_time", *DEDUPE_COLUMNS))
+    good = keep_rows(with_parsed_record(lines), F.col("reason").isNull(),
+                     ["line", "file_time", *DEDUPE_COLUMNS])
     firsts = good.groupBy("line").applyInPandasWithState(
         _first_arrival, _DEDUPE_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
     writer = (firsts.writeStream.format("parquet").option("path", table_path)
@@ -107,7 +108,7 @@ def start_running_carrier_ranking(lines: DataFrame, output_dir: str, checkpoint_
                                   processing_time: str | None = None) -> StreamingQuery:
     """After every batch, write each origin's top-``k`` carriers by mean
     departure delay over everything delivered so far to ``batch_id=<n>``."""
-    flights = with_parsed_record(lines).where(F.col("reason").isNull())
+    flights = keep_rows(with_parsed_record(lines), F.col("reason").isNull(), FLIGHT_COLUMNS)
     sums = (flights.where(operated_with("dep_delay")).groupBy("origin", "carrier")
             .agg(F.sum("dep_delay").alias("delay_sum"), F.count(F.lit(1)).alias("flights")))
     base = output_dir.rstrip("/")
