@@ -81,7 +81,10 @@ def file_headers(raw_lines: DataFrame, selected_only: bool = False, ext: str = "
     heads = raw_lines.where(F.col("line_no") == 1).select("file_path", "line")
     heads = months.with_month(heads, "file_path", ext)
     if selected_only:
-        heads = heads.where(F.col("selected"))
+        # a generator rather than a filter: Spark would otherwise copy the
+        # month test (several regular expressions) onto every data line of
+        # the join below; unselected files' lines are dropped by the join
+        heads = keep_rows(heads, F.col("selected"), heads.columns)
     heads = heads.withColumn("header_columns", header_columns("line"))
     pos_cols = [
         F.when(F.array_position("header_columns", name) > 0,
