@@ -229,3 +229,40 @@ def test_fail_mode_names_the_bad_file_and_line(spark, scratch):
     ingest.clean_raw_files_to_table(spark, raw_df(spark, {P1: RAW_2008_1}), os.path.join(scratch, "t"),
                                     on_error="fail")
     assert flight_table.read_flight_table(spark, os.path.join(scratch, "t")).count() == 4
+
+
+def _partition_files(root):
+    out = {}
+    for dirpath, _, files in os.walk(root):
+        for f in files:
+            if f.endswith(".parquet"):
+                p = os.path.join(dirpath, f)
+                with open(p, "rb") as fh:
+                    out[os.path.relpath(p, root)] = fh.read()
+    return out
+
+
+def test_replacing_months_leaves_other_partitions_byte_for_byte(spark, tiny_dir, scratch):
+    table = os.path.join(scratch, "flights")
+    flight_table.write_flight_table(read_flights(spark, tiny_dir), table)
+    before = _partition_files(table)
+    delivery = raw_csv.clean_raw_lines(raw_df(spark, {P1: RAW_2008_1})).drop("source_file", "source_line")
+    flight_table.write_flight_table(delivery, table, replace_months=True)
+    after = _partition_files(table)
+    touched = os.path.join("year=2008", "month=1")
+    untouched_before = {k: v for k, v in before.items() if not k.startswith(touched)}
+    untouched_after = {k: v for k, v in after.items() if not k.startswith(touched)}
+    assert untouched_before == untouched_after
+    merged = flight_table.read_flight_table(spark, table)
+    expected = flight_table.replace_delivered_months(read_flights(spark, tiny_dir), delivery)
+    assert norm_rows(merged.collect()) == norm_rows(expected.collect())
+
+
+def test_dedupe_in_place_keeps_one_copy_of_each_row(spark, tiny_dir, scratch):
+    table = os.path.join(scratch, "flights")
+    flights = read_flights(spark, tiny_dir)
+    flight_table.write_flight_table(flights, table)
+    deduped = flight_table.dedupe_table_in_place(spark, table)
+    got = norm_rows(deduped.collect())
+    assert max(got.values()) == 1
+    assert set(got) == set(norm_rows(flights.collect()))
