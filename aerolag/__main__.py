@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet datasets")
     run.add_argument("--out", required=True)
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    run.add_argument("--overwrite", action="store_true", help="replace an existing --out folder")
     stream = sub.add_parser("stream", help="answer the delay queries per landed file until stopped")
     stream.add_argument("--landing", required=True)
     stream.add_argument("--out", required=True)
@@ -62,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.job not in jobs:
             parser.error(f"unknown job {args.job!r}; see 'python -m aerolag list'")
         df = jobs[args.job](spark, args.tables)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite" if args.overwrite else "errorifexists")
         (writer.option("header", True).csv(args.out) if args.format == "csv" else writer.parquet(args.out))
     else:
         from aerolag.streaming.landing import read_landed_lines

@@ -42,6 +42,18 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_csv.schema_drift_report(read_raw_lines(spark, tables_dir))
 
 
+def write_quarantine(rejects: DataFrame, path: str, ext: str) -> None:
+    """Store rejected lines partitioned by the month their file is named for.
+
+    Like the flight table, a rerun replaces the quarantine of its own months
+    (dynamic partition overwrite) and leaves other months as they are.
+    """
+    (rejects.withColumn("year", months.year_of_path("file_path", ext))
+     .withColumn("month", months.month_of_path("file_path", ext))
+     .write.partitionBy("year", "month").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+
+
 class BadDeliveryError(ValueError):
     """A delivery holds a file without a required column or a malformed line."""
 
@@ -78,7 +90,7 @@ def clean_raw_files_to_table(spark: SparkSession, raw_lines: DataFrame, table_pa
     clean = raw_csv.clean_raw_lines(raw_lines)
     flight_table.write_flight_table(clean.select(*FLIGHT_COLUMNS), table_path, replace_months=True)
     if quarantine_path:
-        raw_csv.quarantine_bad_raw_rows(raw_lines).write.mode("overwrite").parquet(quarantine_path)
+        write_quarantine(raw_csv.quarantine_bad_raw_rows(raw_lines), quarantine_path, "csv")
     return {"files": raw_csv.monthly_row_counts(raw_lines),
             "layouts": raw_csv.schema_drift_report(raw_lines)}
 
@@ -142,7 +154,7 @@ def clean_archives_to_table(spark: SparkSession, archive_df: DataFrame, table_pa
     clean = raw_csv.clean_raw_lines(lines, ext="zip")
     flight_table.write_flight_table(clean.select(*FLIGHT_COLUMNS), table_path, replace_months=True)
     if quarantine_path:
-        raw_csv.quarantine_bad_raw_rows(lines, ext="zip").write.mode("overwrite").parquet(quarantine_path)
+        write_quarantine(raw_csv.quarantine_bad_raw_rows(lines, ext="zip"), quarantine_path, "zip")
     return {"archives": archives.archive_inventory(archive_df)}
 
 

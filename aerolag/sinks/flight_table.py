@@ -80,13 +80,14 @@ def clean_record_lines(flights: DataFrame) -> DataFrame:
     return flights.select(F.concat_ws(",", *fields).alias("line"))
 
 
-def publish_clean_extract(flights: DataFrame, target: str) -> DataFrame:
+def publish_clean_extract(flights: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
     """Write the clean records as gzip-compressed text files under ``target``.
 
+    An existing ``target`` is an error unless ``mode="overwrite"`` is given.
     Returns the written lines as a DataFrame.
     """
     lines = clean_record_lines(flights)
-    lines.write.mode("overwrite").option("compression", "gzip").text(target)
+    lines.write.mode(mode).option("compression", "gzip").text(target)
     return lines
 
 

@@ -266,3 +266,14 @@ def test_dedupe_in_place_keeps_one_copy_of_each_row(spark, tiny_dir, scratch):
     got = norm_rows(deduped.collect())
     assert max(got.values()) == 1
     assert set(got) == set(norm_rows(flights.collect()))
+
+
+def test_quarantine_rerun_replaces_its_months(spark, scratch):
+    bad = list(RAW_2008_1)
+    bad[2] = bad[2][:-1]  # made-up damage: the trailing comma is removed
+    raw = raw_df(spark, {P1: bad})
+    table, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
+    ingest.clean_raw_files_to_table(spark, raw, table, quarantine_path=quarantine)
+    ingest.clean_raw_files_to_table(spark, raw, table, quarantine_path=quarantine)
+    rows = spark.read.parquet(quarantine).collect()
+    assert [(r.line_no, r.reason, r.year, r.month) for r in rows] == [(3, "no_trailing_comma", 2008, 1)]
