@@ -16,6 +16,7 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Iterator
 
 import pandas as pd
@@ -200,3 +201,53 @@ def late_rows_by_batch(query: StreamingQuery) -> dict[int, int]:
         if ops:
             out[p.batchId] = sum(op.numRowsDroppedByWatermark for op in ops)
     return out
+
+
+# --- late lines per batch -------------------------------------------------------------------
+
+def start_late_line_counts(lines: DataFrame, output_dir: str, checkpoint_dir: str, lateness_days: int = 30,
+                           available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Per batch: the watermark and how many good dated lines fall before it.
+
+    The watermark of a batch is the latest flight date of all earlier batches
+    minus ``lateness_days`` (none for the first batch), as in
+    ``start_daily_origin_delays``.  Each batch writes its own latest date to
+    ``marks/batch_id=<n>`` and its counts to ``late/batch_id=<n>``; a batch
+    reads only the marks of earlier batches, so a replayed batch rewrites the
+    same answer.
+    """
+    base = output_dir.rstrip("/")
+    spark = lines.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        dated = keep_rows(with_parsed_record(batch),
+                          F.col("reason").isNull() & F.col("flight_date").isNotNull(), ["flight_date"])
+        summary = dated.groupBy("flight_date").agg(F.count(F.lit(1)).alias("n"))
+        watermark = None
+        if batch_id > 0:
+            try:
+                marks = spark.read.parquet(f"{base}/marks")
+                earlier = marks.where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+            except Exception:
+                earlier = None
+            if earlier is not None:
+                watermark = earlier - _dt.timedelta(days=lateness_days)
+        wm = F.lit(watermark).cast("date")
+        counts = summary.agg(
+            F.max("flight_date").alias("latest"),
+            F.coalesce(F.sum(F.when(F.col("flight_date") < wm, F.col("n"))), F.lit(0)).cast("long").alias("late_lines"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("dated_lines")).first()
+        spark.createDataFrame([(counts["latest"],)], "latest date") \
+            .write.mode("overwrite").parquet(f"{base}/marks/batch_id={batch_id}")
+        spark.createDataFrame([(watermark, counts["late_lines"], counts["dated_lines"])],
+                              "watermark date, late_lines bigint, dated_lines bigint") \
+            .write.mode("overwrite").parquet(f"{base}/late/batch_id={batch_id}")
+
+    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def read_late_line_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    path = f"{output_dir.rstrip('/')}/late"
+    df = spark.read.option("basePath", path).parquet(path)
+    return df.select(F.col("batch_id").cast("long"), "watermark", "late_lines", "dated_lines")
