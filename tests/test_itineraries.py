@@ -96,3 +96,15 @@ def test_trip_plan_has_no_cartesian_product(spark, small_dir):
     plan = jobs.best_two_leg_trips(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "Python" not in plan
+
+
+def test_trip_scan_pushes_the_year_to_parquet(spark, small_dir):
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        jobs.best_two_leg_trips(spark, small_dir).explain("formatted")
+    plan = buf.getvalue()
+    assert "GreaterThanOrEqual(flight_date,2008-01-01)" in plan
+    assert "LessThanOrEqual(flight_date,2008-12-31)" in plan
+    assert "flight_num" not in plan

@@ -115,3 +115,11 @@ def test_ranking_lines_scan_once_and_match_separate_rankings(spark, small_dir):
                                            rankings.top_destinations_by_origin(f),
                                            rankings.top_carriers_by_route(f))
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, separate.collect()))
+
+
+def test_ranking_scan_reads_only_needed_columns(spark, small_dir):
+    plan = jobs.top_carriers_by_origin(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    schemas = [line for line in plan.split("\n") if "ReadSchema" in line or "FileScan" in line]
+    assert schemas
+    for line in schemas:
+        assert "flight_num" not in line and "arr_delay" not in line and "flight_date" not in line
