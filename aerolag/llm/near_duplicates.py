@@ -105,32 +105,36 @@ def sketched(docs: DataFrame) -> DataFrame:
     return rows.mapInPandas(run, f"text_id bigint, n_words bigint, sketches array<bigint>, doc_id {kind}")
 
 
-def text_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Labelled windows, as bytes, of the texts in ``wanted`` (text_id, doc_id)."""
+def text_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The words, as 32-bit hashes in bytes, of the texts in ``wanted`` (text_id, doc_id)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = [word_hashes(data or b"") for data in batch["data"]]
             found = pd.DataFrame({"text_id": [text_hash(w) for w in words],
-                                  "windows": [labelled_windows(w).tobytes() for w in words]}, index=batch.index)
+                                  "words": [(w >> np.uint64(32)).astype(np.uint32).tobytes() for w in words]},
+                                 index=batch.index)
             yield found[found["text_id"] == batch["text_id"]]  # a repeated doc_id may hold another text
 
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("data"))
-    chosen = wanted.select("text_id", F.col("doc_id").alias("wanted_id"))
+    chosen = wanted.select("text_id", F.col("doc_id").alias("wanted_id")).hint("merge")
     return (rows.join(chosen, F.col("doc_id").eqNullSafe(F.col("wanted_id"))).select("text_id", "data")
-            .mapInPandas(run, "text_id bigint, windows binary"))
+            .mapInPandas(run, "text_id bigint, words binary"))
 
 
-def matching(pairs: DataFrame, windows: DataFrame) -> DataFrame:
+def matching(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with column ``linked``: whether the texts' alignment reaches ``SIMILARITY``."""
+    def windows(data: bytes) -> np.ndarray:
+        return labelled_windows(mix64(np.frombuffer(data, np.uint32).astype(np.uint64)))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            linked = [aligned_share(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), SIMILARITY) > 0
-                      for x, y in zip(batch["windows_a"], batch["windows_b"])]
+            linked = [aligned_share(windows(x), windows(y), SIMILARITY) > 0
+                      for x, y in zip(batch["words_a"], batch["words_b"])]
             yield batch[["a", "b"]].assign(linked=linked)
 
-    return (pairs.join(windows.select(F.col("text_id").alias("b"), F.col("windows").alias("windows_b")), "b")
-            .join(windows.select(F.col("text_id").alias("a"), F.col("windows").alias("windows_a")), "a")
-            .select("a", "b", "windows_a", "windows_b").mapInPandas(run, "a bigint, b bigint, linked boolean"))
+    return (pairs.join(words.select(F.col("text_id").alias("b"), F.col("words").alias("words_b")), "b")
+            .join(words.select(F.col("text_id").alias("a"), F.col("words").alias("words_a")), "a")
+            .select("a", "b", "words_a", "words_b").mapInPandas(run, "a bigint, b bigint, linked boolean"))
 
 
 def links_between(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -140,7 +144,7 @@ def links_between(docs: DataFrame, texts: DataFrame) -> DataFrame:
     members = stored(keyed.join(shared, "key"), "sketch-members")
     known = members.groupBy("text_id").agg(F.sum("n").alias("weight"), F.min("doc_id").alias("doc_id"))
     known = stored(known, "sketch-weights")
-    windows = stored(text_windows(docs, known.select("text_id", "doc_id")), "text-windows")
+    words = stored(text_words(docs, known), "text-words")
     waiting = members.join(known.select("text_id", "weight"), "text_id").select("key", "text_id", "n_words", "weight")
     links = None
     while True:
@@ -152,9 +156,9 @@ def links_between(docs: DataFrame, texts: DataFrame) -> DataFrame:
         # Texts whose lengths differ too much cannot reach the similarity.
         near = F.least("n_words", "with_words") - WINDOW + 1 >= SIMILARITY * (
             F.greatest("n_words", "with_words") - WINDOW + 1)
-        pairs = compared.where(near).select(F.greatest("text_id", "with").alias("a"),
-                                            F.least("text_id", "with").alias("b")).distinct()
-        checked = stored(matching(pairs, windows), "checked-pairs")
+        pairs = stored(compared.where(near).select(F.greatest("text_id", "with").alias("a"),
+                                            F.least("text_id", "with").alias("b")).distinct(), "pairs")
+        checked = stored(matching(pairs, words), "checked-pairs")
         found = checked.where("linked").select("a", "b")
         links = found if links is None else links.union(found)
         if found.isEmpty():
