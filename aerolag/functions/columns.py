@@ -42,7 +42,7 @@ def in_year(date_col: str, year: int) -> Column:
 def well_formed_airport(col: str | Column) -> Column:
     """Exactly three upper-case Latin letters."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike("^[A-Z]{3}$")
+    return c.rlike(r"^[A-Z]{3}\z")
 
 
 def date_year(date_col: str = "flight_date") -> Column:

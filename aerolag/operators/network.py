@@ -65,7 +65,8 @@ def airport_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     airports; a walker follows an out-flight with probability proportional to
     its weight, and with probability ``1 - damping`` (or always, from an
     airport without departures) jumps to a uniformly chosen airport.  Scores
-    sum to 1.  Iterates until the L1 change between checks is below ``tol``.
+    sum to 1.  Iterates until the L1 change between checks is below ``tol``
+    and raises an error if ``max_iter`` rounds do not reach it.
     """
     spark = flights.sparkSession
     checkpoint_root(spark)
@@ -101,4 +102,6 @@ def airport_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                 break
         else:
             ranks = new
+    else:
+        raise RuntimeError(f"airport scores have not converged after {max_iter} rounds")
     return ranks.persist(StorageLevel.MEMORY_AND_DISK)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.columns import FLIGHT_COLUMNS
+from aerolag.session import scratch_path
 from aerolag.sinks import flight_table
 from aerolag.sources import archives, flight_lines, months, raw_csv
 from aerolag.sources.tables import read_archives, read_flight_lines, read_flights, read_raw_lines
@@ -42,16 +43,30 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_csv.schema_drift_report(read_raw_lines(spark, tables_dir))
 
 
-def write_quarantine(rejects: DataFrame, path: str, ext: str) -> None:
-    """Store rejected lines partitioned by the month their file is named for.
+def with_source_month(rows: DataFrame, path_col: str, ext: str) -> DataFrame:
+    """``rows`` with the month that their file is named for."""
+    return (rows.withColumn("source_year", months.year_of_path(path_col, ext))
+            .withColumn("source_month", months.month_of_path(path_col, ext)))
 
-    Like the flight table, a rerun replaces the quarantine of its own months
-    (dynamic partition overwrite) and leaves other months as they are.
+
+def store_delivery(lines: DataFrame, table_path: str, quarantine_path: str | None, ext: str) -> None:
+    """Clean ``lines`` into the table and their rejects into the quarantine, month by delivered month.
+
+    Both are first staged under the session's checkpoint folder, so each is
+    parsed once, and both replace exactly what their months delivered before.
     """
-    (rejects.withColumn("year", months.year_of_path("file_path", ext))
-     .withColumn("month", months.month_of_path("file_path", ext))
-     .write.partitionBy("year", "month").mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").parquet(path))
+    spark = lines.sparkSession
+    files = with_source_month(lines.select("file_path").distinct(), "file_path", ext)
+    delivered = [tuple(r) for r in files.where(months.is_selected(F.col("source_year"), F.col("source_month")))
+                 .select("source_year", "source_month").distinct().collect()]
+    targets = [(raw_csv.clean_raw_lines(lines, ext=ext), "source_file", FLIGHT_COLUMNS, table_path)]
+    if quarantine_path:
+        rejects = raw_csv.quarantine_bad_raw_rows(lines, ext=ext)
+        targets.append((rejects, "file_path", rejects.columns, quarantine_path))
+    for rows, path_col, columns, path in targets:
+        staging = scratch_path(spark, "delivery")
+        with_source_month(rows, path_col, ext).select(*columns, "source_year", "source_month").write.parquet(staging)
+        flight_table.replace_deliveries(spark.read.parquet(staging), delivered, path)
 
 
 class BadDeliveryError(ValueError):
@@ -75,7 +90,7 @@ def clean_raw_files_to_table(spark: SparkSession, raw_lines: DataFrame, table_pa
                              on_error: str = "quarantine") -> dict[str, DataFrame]:
     """Clean raw lines into the flight table at ``table_path``.
 
-    Months present in the cleaned rows replace their partitions.  With
+    Rows replace what earlier files of the same month delivered, and nothing else.  With
     ``on_error="quarantine"`` (default) rejected lines go to
     ``quarantine_path`` (Parquet) when given and the load carries on; with
     ``on_error="fail"`` a file lacking a required column or any malformed
@@ -87,10 +102,7 @@ def clean_raw_files_to_table(spark: SparkSession, raw_lines: DataFrame, table_pa
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     if on_error == "fail":
         check_raw_delivery(raw_lines)
-    clean = raw_csv.clean_raw_lines(raw_lines)
-    flight_table.write_flight_table(clean.select(*FLIGHT_COLUMNS), table_path, replace_months=True)
-    if quarantine_path:
-        write_quarantine(raw_csv.quarantine_bad_raw_rows(raw_lines), quarantine_path, "csv")
+    store_delivery(raw_lines, table_path, quarantine_path, "csv")
     return {"files": raw_csv.monthly_row_counts(raw_lines),
             "layouts": raw_csv.schema_drift_report(raw_lines)}
 
@@ -151,10 +163,7 @@ def clean_archives_to_table(spark: SparkSession, archive_df: DataFrame, table_pa
         if broken:
             raise BadDeliveryError(f"{broken[0].path}: {broken[0].status}")
         check_raw_delivery(lines, ext="zip")
-    clean = raw_csv.clean_raw_lines(lines, ext="zip")
-    flight_table.write_flight_table(clean.select(*FLIGHT_COLUMNS), table_path, replace_months=True)
-    if quarantine_path:
-        write_quarantine(raw_csv.quarantine_bad_raw_rows(lines, ext="zip"), quarantine_path, "zip")
+    store_delivery(lines, table_path, quarantine_path, "zip")
     return {"archives": archives.archive_inventory(archive_df)}
 
 

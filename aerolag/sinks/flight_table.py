@@ -42,6 +42,23 @@ def write_flight_table(flights: DataFrame, path: str, replace_months: bool = Tru
     writer.parquet(path)
 
 
+def replace_deliveries(rows: DataFrame, delivered: list[tuple[int, int]], path: str) -> None:
+    """Replace what earlier loads of the ``delivered`` months wrote to ``path`` by ``rows``.
+
+    ``rows`` carry ``source_year`` and ``source_month``, the month of the file
+    they came from, and the table is partitioned by these.  Lines that a file
+    holds of a neighbouring month therefore never replace that month's own
+    delivery.  A delivered month without rows ends up empty.
+    """
+    spark, columns = rows.sparkSession, ["source_year", "source_month"]
+    filled = {tuple(r) for r in rows.select(*columns).distinct().collect()}  # at most one row per calendar month
+    (rows.hint("rebalance", *columns).write.partitionBy(*columns).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+    nothing = spark.createDataFrame([], rows.drop(*columns).schema)
+    for year, month in sorted(set(delivered) - filled):
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/source_year={year}/source_month={month}")
+
+
 def read_flight_table(spark: SparkSession, path: str) -> DataFrame:
     """The nine flight columns of a table written by ``write_flight_table``."""
     return spark.read.parquet(path).select(*FLIGHT_COLUMNS)
@@ -110,16 +127,19 @@ def read_clean_extract(spark: SparkSession, source: str) -> DataFrame:
 def dedupe_table_in_place(spark: SparkSession, path: str) -> DataFrame:
     """Remove exact repeats from the partitioned flight table at ``path``.
 
-    Copies of a row share its flight date, hence its partition, so each
-    partition is deduplicated on its own and rewritten with dynamic partition
+    Copies that reruns appended share their partition, so each partition is deduplicated on its own and rewritten with dynamic partition
     overwrite.  The distinct rows are first staged under the session's
     checkpoint folder (Spark cannot overwrite a path it is reading), then
     written back; the staging copy is removed only after that succeeds.
     """
     staging = scratch_path(spark, "dedupe-staging")
-    spark.read.parquet(path).select(*FLIGHT_COLUMNS).distinct() \
-        .write.mode("overwrite").parquet(staging)
-    write_flight_table(spark.read.parquet(staging), path, replace_months=True)
+    table = spark.read.parquet(path)
+    by_delivery = [c for c in ("source_year", "source_month") if c in table.columns]
+    table.select(*FLIGHT_COLUMNS, *by_delivery).distinct().write.mode("overwrite").parquet(staging)
+    if by_delivery:
+        replace_deliveries(spark.read.parquet(staging), [], path)
+    else:
+        write_flight_table(spark.read.parquet(staging), path, replace_months=True)
     _remove_own_folder(spark, staging)
     return read_flight_table(spark, path)
 

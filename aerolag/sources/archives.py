@@ -20,6 +20,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -55,6 +56,10 @@ def _iter_member_lines(zf: zipfile.ZipFile, name: str) -> Iterator[str]:
             yield raw.decode("utf-8", errors="replace")
 
 
+#: What reading a cut-short, damaged or encrypted archive raises; anything else is a fault of the job.
+BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError)
+
+
 def inspect_archive(path: str, content: bytes) -> tuple[str, int | None]:
     """(status, csv_lines) of one archive; reads the member through once."""
     name = member_name(path)
@@ -66,7 +71,7 @@ def inspect_archive(path: str, content: bytes) -> tuple[str, int | None]:
             for _ in _iter_member_lines(zf, name):
                 n += 1
             return OK, n
-    except Exception:
+    except BROKEN_ARCHIVE:
         return UNREADABLE, None
 
 

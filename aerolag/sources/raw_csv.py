@@ -237,7 +237,7 @@ def read_raw_text_files(spark: SparkSession, path: str, path_glob: str = "*.csv"
 
 def split_lines(files: DataFrame, key_col: str, text_col: str) -> DataFrame:
     """Explode whole-file text into (key, line_no, line), numbering lines from 1."""
-    body = F.regexp_replace(F.col(text_col), r"\r?\n$", "")
+    body = F.regexp_replace(F.col(text_col), r"\r?\n\z", "")
     parts = F.when(F.col(text_col) == F.lit(""), F.array().cast("array<string>")) \
         .otherwise(F.split(body, r"\r?\n", -1))
     return (files.select(key_col, F.posexplode(parts).alias("pos", "line"))

@@ -193,16 +193,6 @@ def read_daily_origin_delays(spark: SparkSession, output_dir: str) -> DataFrame:
             .select("origin", "flight_date", F.col("flights").cast("long"), "avg_dep_delay"))
 
 
-def late_rows_by_batch(query: StreamingQuery) -> dict[int, int]:
-    """Lines dropped as late per batch id, from the query's recent progress."""
-    out: dict[int, int] = {}
-    for p in query.recentProgress:
-        ops = p.stateOperators
-        if ops:
-            out[p.batchId] = sum(op.numRowsDroppedByWatermark for op in ops)
-    return out
-
-
 # --- late lines per batch -------------------------------------------------------------------
 
 def start_late_line_counts(lines: DataFrame, output_dir: str, checkpoint_dir: str, lateness_days: int = 30,
@@ -211,9 +201,9 @@ def start_late_line_counts(lines: DataFrame, output_dir: str, checkpoint_dir: st
 
     The watermark of a batch is the latest flight date of all earlier batches
     minus ``lateness_days`` (none for the first batch), as in
-    ``start_daily_origin_delays``.  Each batch writes its own latest date to
+    ``start_daily_origin_delays``.  Each batch writes the latest date so far to
     ``marks/batch_id=<n>`` and its counts to ``late/batch_id=<n>``; a batch
-    reads only the marks of earlier batches, so a replayed batch rewrites the
+    reads only the mark of the batch before, so a replayed batch rewrites the
     same answer.
     """
     base = output_dir.rstrip("/")
@@ -224,12 +214,9 @@ def start_late_line_counts(lines: DataFrame, output_dir: str, checkpoint_dir: st
                           F.col("reason").isNull() & F.col("flight_date").isNotNull(), ["flight_date"])
         summary = dated.groupBy("flight_date").agg(F.count(F.lit(1)).alias("n"))
         watermark = None
+        earlier = None
         if batch_id > 0:
-            try:
-                marks = spark.read.parquet(f"{base}/marks")
-                earlier = marks.where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
-            except Exception:
-                earlier = None
+            earlier = spark.read.parquet(f"{base}/marks/batch_id={batch_id - 1}").first()["latest"]
             if earlier is not None:
                 watermark = earlier - _dt.timedelta(days=lateness_days)
         wm = F.lit(watermark).cast("date")
@@ -237,7 +224,8 @@ def start_late_line_counts(lines: DataFrame, output_dir: str, checkpoint_dir: st
             F.max("flight_date").alias("latest"),
             F.coalesce(F.sum(F.when(F.col("flight_date") < wm, F.col("n"))), F.lit(0)).cast("long").alias("late_lines"),
             F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("dated_lines")).first()
-        spark.createDataFrame([(counts["latest"],)], "latest date") \
+        latest = max((d for d in (earlier, counts["latest"]) if d is not None), default=None)
+        spark.createDataFrame([(latest,)], "latest date") \
             .write.mode("overwrite").parquet(f"{base}/marks/batch_id={batch_id}")
         spark.createDataFrame([(watermark, counts["late_lines"], counts["dated_lines"])],
                               "watermark date, late_lines bigint, dated_lines bigint") \

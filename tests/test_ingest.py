@@ -122,7 +122,7 @@ def test_clean_to_table_replaces_months_on_rerun(spark, scratch):
     ingest.clean_raw_files_to_table(spark, raw, table)
     ingest.clean_raw_files_to_table(spark, raw, table)
     assert flight_table.read_flight_table(spark, table).count() == 5
-    assert sorted(os.listdir(os.path.join(table, "year=2008"))) == ["month=1", "month=2"]
+    assert sorted(os.listdir(os.path.join(table, "source_year=2008"))) == ["source_month=1", "source_month=2"]
 
 
 def test_replace_delivered_months_is_idempotent(spark, tiny_dir):
@@ -276,4 +276,21 @@ def test_quarantine_rerun_replaces_its_months(spark, scratch):
     ingest.clean_raw_files_to_table(spark, raw, table, quarantine_path=quarantine)
     ingest.clean_raw_files_to_table(spark, raw, table, quarantine_path=quarantine)
     rows = spark.read.parquet(quarantine).collect()
-    assert [(r.line_no, r.reason, r.year, r.month) for r in rows] == [(3, "no_trailing_comma", 2008, 1)]
+    assert [(r.line_no, r.reason, r.source_year, r.source_month) for r in rows] == [(3, "no_trailing_comma", 2008, 1)]
+
+
+def test_a_delivery_keeps_neighbouring_months_and_a_corrected_month_clears_its_rejects(spark, scratch):
+    table, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
+    # made-up case: the February file also holds a January flight
+    february = [*RAW_2008_2, RAW_2008_2[1].replace("2008-02-29", "2008-01-31")]
+    bad = [*RAW_2008_1, RAW_2008_1[1][:-1]]
+    for files in ({P1: bad}, {P2: february}, {P1: RAW_2008_1}, {P2: february}):
+        ingest.clean_raw_files_to_table(spark, raw_df(spark, files), table, quarantine_path=quarantine)
+    dates = sorted(r.flight_date for r in flight_table.read_flight_table(spark, table).collect())
+    assert dates == [dt.date(2008, 1, 3)] * 2 + [dt.date(2008, 1, 4)] * 2 + [dt.date(2008, 1, 31), dt.date(2008, 2, 29)]
+    assert spark.read.parquet(quarantine).count() == 0
+
+
+def test_only_the_last_line_break_ends_a_file(spark):
+    files = spark.createDataFrame([("f", "a\n\n")], "name string, text string")
+    assert [r.line for r in raw_csv.split_lines(files, "name", "text").collect()] == ["a", ""]
