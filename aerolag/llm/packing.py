@@ -7,7 +7,8 @@ any corpus.  The packing is planned on that histogram, on Spark's driver:
    equal cardinality, each rounded up to its longest member.
 2. A linear programme over the few rounded sizes, solved by column generation,
    says how often to use which combination of sizes.
-3. The real documents take the places of their group's size.
+3. Real documents take the places of their group's size, the last place of each sequence
+   going to the longest piece that fits. Combinations that would leave room are skipped.
 4. Everything left goes, longest first, to the fullest sequence that still has room.
 
 The plan is a list of runs ("the next n pieces of length l go to sequences
