@@ -5,7 +5,8 @@
     python -m aerolag stream --landing /landing/clean --out /out/delays --checkpoint /ckpt/delays
 
 ``run`` writes the job's result as Parquet (or ``--format csv``); ``stream``
-runs the four per-batch delay queries until stopped.
+runs the four per-batch delay queries until stopped, each batch holding what
+landed since the last one or, with ``--files-per-batch``, at most that many files.
 """
 
 from __future__ import annotations
@@ -51,6 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--out", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--trigger", default="5 seconds")
+    stream.add_argument("--files-per-batch", type=int, help="at most so many files a batch (default: all that landed)")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -68,8 +70,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         from aerolag.streaming.landing import read_landed_lines
         from aerolag.streaming.microbatch import start_flight_queries
-        q = start_flight_queries(read_landed_lines(spark, args.landing), args.out, args.checkpoint,
-                                 processing_time=args.trigger)
+        q = start_flight_queries(read_landed_lines(spark, args.landing, args.files_per_batch), args.out,
+                                 args.checkpoint, processing_time=args.trigger)
         q.awaitTermination()
 
 

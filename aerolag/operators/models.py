@@ -35,7 +35,8 @@ from aerolag.functions.columns import operated
 from aerolag.session import checkpoint_root
 
 ARRIVAL_GROUPINGS = [None, "carrier", "origin", "dest", "dep_hour"]
-MIN_GROUP_FLIGHTS = 50
+#: A group's median counts with its flights, the overall median with this many.
+OVERALL_WEIGHT = 50
 _ACCURACY = 10000
 _START = _dt.date(2008, 1, 1)
 
@@ -81,8 +82,8 @@ def _group_medians(df: DataFrame, groupings: list[str | None]) -> DataFrame:
 class ArrivalDelayModel:
     """Predicts arr_delay as dep_delay plus a median residual, overall or per group.
 
-    ``offsets`` holds (key, offset) for the chosen grouping; groups with fewer
-    than MIN_GROUP_FLIGHTS training flights use the overall median.
+    ``offsets`` holds (key, offset) for the chosen grouping; the fewer
+    flights a group has, the closer its offset is to the overall median.
     """
 
     def __init__(self, grouping: str | None, overall: float, offsets: DataFrame | None):
@@ -119,9 +120,10 @@ def _arrival_rows(flights: DataFrame) -> DataFrame:
     return flights.where(operated() & F.col("dep_delay").isNotNull() & F.col("arr_delay").isNotNull())
 
 
-def _offsets(medians: DataFrame, grouping: str) -> DataFrame:
-    return (medians.where((F.col("grouping") == grouping) & (F.col("n") >= MIN_GROUP_FLIGHTS))
-            .select("key", "offset"))
+def _shrunk(medians: DataFrame, overall: float | None) -> DataFrame:
+    """``medians`` with offsets drawn towards ``overall``, the more so the smaller the group."""
+    weighted = F.col("n") * F.col("offset") + F.lit(OVERALL_WEIGHT) * F.lit(overall)
+    return medians.withColumn("offset", weighted / (F.col("n") + OVERALL_WEIGHT))
 
 
 def fit_arrival_delay(flights: DataFrame, cutoff: _dt.date = _START) -> ArrivalDelayModel:
@@ -139,8 +141,8 @@ def fit_arrival_delay(flights: DataFrame, cutoff: _dt.date = _START) -> ArrivalD
     # one row per candidate group: small, so it is checkpointed and reused
     medians = _group_medians(early, ARRIVAL_GROUPINGS).checkpoint()
     overall_early = medians.where(F.col("grouping") == _ALL).first()["offset"]
-    usable = medians.where((F.col("grouping") == _ALL) | (F.col("n") >= MIN_GROUP_FLIGHTS)) \
-        .select(F.col("grouping").alias("mg"), F.col("key").alias("mk"), "offset")
+    usable = _shrunk(medians, overall_early).select(
+        F.col("grouping").alias("mg"), F.col("key").alias("mk"), "offset")
     tagged = _tag_groupings(late, ARRIVAL_GROUPINGS, ["r"])
     joined = tagged.join(usable, (F.col("grouping") == F.col("mg")) & F.col("key").eqNullSafe(F.col("mk")),
                          "left")
@@ -151,7 +153,7 @@ def fit_arrival_delay(flights: DataFrame, cutoff: _dt.date = _START) -> ArrivalD
     best = min(ARRIVAL_GROUPINGS, key=lambda g: (err.get(g or _ALL, float("inf")), ARRIVAL_GROUPINGS.index(g)))
     final = _group_medians(train, [None] if best is None else [None, best])
     overall = final.where(F.col("grouping") == _ALL).first()["offset"]
-    offsets = None if best is None else _offsets(final, best).checkpoint()
+    offsets = None if best is None else _shrunk(final.where(F.col("grouping") == best), overall).select("key", "offset").checkpoint()
     return ArrivalDelayModel(best, float(overall), offsets)
 
 

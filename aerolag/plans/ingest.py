@@ -107,6 +107,47 @@ def clean_raw_files_to_table(spark: SparkSession, raw_lines: DataFrame, table_pa
             "layouts": raw_csv.schema_drift_report(raw_lines)}
 
 
+def load_and_count(raw_lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Load raw lines into a new flight table and quarantine, and count per month what went where.
+
+    Returns year, month, rows_written (by flight date, read back from the
+    table; a null date has a row of its own), files_missing_columns and
+    lines_quarantined (both by the month the file is named for).  Lines are
+    parsed once, into a staged copy that both tables are written from.
+    """
+    spark = raw_lines.sparkSession
+    staging = scratch_path(spark, "classified-lines")
+    parsed = raw_csv.classified_lines(raw_lines)
+    parsed.write.parquet(staging)
+    parsed = spark.read.schema(parsed.schema).parquet(staging)
+    good = parsed.where("reason IS NULL").select(*FLIGHT_COLUMNS)
+    bad = parsed.where("reason IS NOT NULL").select("file_path", "line_no", "line", "reason")
+    flight_table.write_flight_table(good, table_path, replace_months=False)
+    bad.write.parquet(quarantine_path)
+
+    written = spark.read.schema(flight_table.with_partition_columns(good).schema).parquet(table_path)
+    rejected = spark.read.schema(bad.schema).parquet(quarantine_path)
+    one, none = F.lit(1), F.lit(0)
+    parts = [
+        written.select("year", "month", one.alias("rows"), none.alias("files"), none.alias("rejects")),
+        raw_csv.file_headers(raw_lines, selected_only=True).select(
+            "year", "month", none.alias("rows"), (~F.col("header_ok")).cast("int").alias("files"),
+            none.alias("rejects")),
+        with_source_month(rejected, "file_path", "csv").select(
+            F.col("source_year").alias("year"), F.col("source_month").alias("month"), none.alias("rows"),
+            none.alias("files"), one.alias("rejects")),
+    ]
+    return (parts[0].union(parts[1]).union(parts[2]).groupBy("year", "month")
+            .agg(F.sum("rows").alias("rows_written"), F.sum("files").alias("files_missing_columns"),
+                 F.sum("rejects").alias("lines_quarantined")))
+
+
+def clean_flight_table_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: rows written, files lacking required columns and lines quarantined by a load of the raw files."""
+    return load_and_count(read_raw_lines(spark, tables_dir), scratch_path(spark, "flight-table"),
+                          scratch_path(spark, "quarantine"))
+
+
 # --- archives ------------------------------------------------------------------
 
 def select_months(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from aerolag.functions.columns import FLIGHT_COLUMNS
 from aerolag.functions.rows import keep_rows
-from aerolag.session import broadcast_if_small, ensure_parallelism
 from aerolag.sources import months
 from aerolag.sources.flight_lines import parse_date, parse_decimal, parse_int
 
@@ -47,10 +46,6 @@ REQUIRED_COLUMNS = [
 ]
 REQUIRED_NAMES = [name for name, _ in REQUIRED_COLUMNS]
 
-# One binding row (a path and ten integers) per file; up to this many files
-# the bindings are broadcast to the line parser instead of shuffling lines.
-MAX_BROADCAST_FILES = 50_000
-
 NO_TRAILING_COMMA = "no_trailing_comma"
 WIDTH = "width"
 EMPTY_CANCELLED = "empty_cancelled"
@@ -137,9 +132,9 @@ def classified_lines(raw_lines: DataFrame, headers: DataFrame | None = None,
     """
     if headers is None:
         headers = file_headers(raw_lines, selected_only=True, ext=ext).where(F.col("header_ok"))
-    data = ensure_parallelism(raw_lines.where(F.col("line_no") > 1).select("file_path", "line_no", "line"))
+    data = raw_lines.where(F.col("line_no") > 1).select("file_path", "line_no", "line")
     bindings = headers.select("file_path", "n_columns", *[f"pos_{n}" for n in REQUIRED_NAMES])
-    joined = data.join(broadcast_if_small(bindings, MAX_BROADCAST_FILES), "file_path", "inner")
+    joined = data.join(bindings, "file_path", "inner")
     line = F.col("line")
     quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
     tokens = joined.select(

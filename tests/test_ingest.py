@@ -294,3 +294,25 @@ def test_a_delivery_keeps_neighbouring_months_and_a_corrected_month_clears_its_r
 def test_only_the_last_line_break_ends_a_file(spark):
     files = spark.createDataFrame([("f", "a\n\n")], "name string, text string")
     assert [r.line for r in raw_csv.split_lines(files, "name", "text").collect()] == ["a", ""]
+
+
+def test_load_report_accounts_for_every_line(spark, scratch):
+    # made up: January holds a December line, one without a date and two bad ones; March lacks a column
+    header = RAW_2008_1[0]
+    january = [*RAW_2008_1,
+               '2008,2007-12-31,"AA","1","ORD","","DFW","0905",1.00,1.00,0.00,',
+               '2008,,"AA","2","ORD","","DFW","0905",1.00,1.00,0.00,',
+               '2008,2008-01-05,"AA","3","ORD","","DFW","0905",1.00,1.00,0.00',
+               '2008,2008-01-05,"AA","4","ORD","","DFW","0905",1.00,1.00,,']
+    march = [header.replace('"Dest"', '"Destination"'), RAW_2008_1[1]]
+    raw = raw_df(spark, {P1: january, P2: RAW_2008_2, P2.replace("_2.csv", "_3.csv"): march})
+    report = ingest.load_and_count(raw, f"{scratch}/table", f"{scratch}/quarantine")
+    assert {tuple(r) for r in report.collect()} == {
+        (2008, 1, 4, 0, 2), (2007, 12, 1, 0, 0), (None, None, 1, 0, 0), (2008, 2, 1, 0, 0), (2008, 3, 0, 1, 0)}
+    assert report.dtypes == [("year", "int"), ("month", "int"), ("rows_written", "bigint"),
+                             ("files_missing_columns", "bigint"), ("lines_quarantined", "bigint")]
+
+
+def test_load_report_of_nothing(spark, scratch):
+    nothing = spark.createDataFrame([], "file_path string, line_no int, line string")
+    assert ingest.load_and_count(nothing, f"{scratch}/table", f"{scratch}/quarantine").collect() == []
