@@ -9,8 +9,10 @@ order, divided by all windows of both, have to reach 0.8.
 
 Exact copies are first joined into one text.  Within a set of texts that share
 a sketch, each is compared with the one that shares the most sketches with
-others, not with all; those it does not match go on among themselves, until a
-round finds no new link.  Groups are the connected components of the links.
+others.  Where that leaves a set in several components, its texts are compared
+across components if they share one of their rarest windows early enough to
+reach 0.8 at all; no pair that could still link two components is left out.
+Groups are the connected components of the links.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ WINDOW = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 PICKS = 3
+#: Classes in which windows are counted to tell rare from common ones.
+COUNTERS = 1 << 20
 
 _SEEDS = mix64(np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _FACTORS = _SEEDS | np.uint64(1)
@@ -121,14 +125,20 @@ def text_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             .mapInPandas(run, "text_id bigint, words binary"))
 
 
+def stored_windows(data: bytes) -> np.ndarray:
+    """The labelled windows of a text kept as ``text_words`` writes it."""
+    return labelled_windows(mix64(np.frombuffer(data, np.uint32).astype(np.uint64)))
+
+
+def counter_of(windows: np.ndarray) -> np.ndarray:
+    return (windows % np.uint64(COUNTERS)).astype(np.int64)
+
+
 def matching(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with column ``linked``: whether the texts' alignment reaches ``SIMILARITY``."""
-    def windows(data: bytes) -> np.ndarray:
-        return labelled_windows(mix64(np.frombuffer(data, np.uint32).astype(np.uint64)))
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            linked = [aligned_share(windows(x), windows(y), SIMILARITY) > 0
+            linked = [aligned_share(stored_windows(x), stored_windows(y), SIMILARITY) > 0
                       for x, y in zip(batch["words_a"], batch["words_b"])]
             yield batch[["a", "b"]].assign(linked=linked)
 
@@ -137,36 +147,91 @@ def matching(pairs: DataFrame, words: DataFrame) -> DataFrame:
             .select("a", "b", "words_a", "words_b").mapInPandas(run, "a bigint, b bigint, linked boolean"))
 
 
+def window_counts(words: DataFrame) -> np.ndarray:
+    """How many windows of ``words`` fall into each of ``COUNTERS`` classes by their hash."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for data in batch["words"]:
+                np.add.at(counts, counter_of(stored_windows(data)), 1)
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"counter": used, "n": counts[used]})
+
+    table = (words.select("words").mapInPandas(run, "counter bigint, n bigint")
+             .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counts[table["counter"].to_numpy()] = table["n"].to_numpy()
+    return counts
+
+
+def rare_windows(words: DataFrame, counts: np.ndarray) -> DataFrame:
+    """The rarest windows of each text in ``words`` (text_id, component, members, words), with place and size.
+
+    All texts order their windows alike.  Two texts that reach ``SIMILARITY``
+    share so many windows that the first shared one is among these in both.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rare, sizes = [], []
+            for data in batch["words"]:
+                windows = stored_windows(data)
+                order = np.lexsort((windows, counts[counter_of(windows)]))
+                rare.append(windows[order[:int((1 - SIMILARITY) * len(windows) + 1e-6) + 1]].view(np.int64))
+                sizes.append(len(windows))
+            yield batch[["text_id", "component", "members"]].assign(size=sizes, rare=rare)
+
+    return words.select("text_id", "component", "members", "words").mapInPandas(
+        run, "text_id bigint, component bigint, members bigint, size bigint, rare array<bigint>").select(
+        "text_id", "component", "members", "size", F.posexplode("rare").alias("place", "window"))
+
+
+def pairs_across(rare: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts in different components whose rare windows allow for ``SIMILARITY``."""
+    largest = rare.groupBy("window").agg(F.max(F.struct("members", "component")).alias("largest"))
+    # Of two texts in different components, at least one is outside the window's largest.
+    outside = rare.join(largest, "window").where(F.col("component") != F.col("largest.component"))
+    x = outside.select("window", *[F.col(c).alias(f"{c}_x") for c in ("text_id", "component", "size", "place")])
+    y = rare.select("window", *[F.col(c).alias(f"{c}_y") for c in ("text_id", "component", "size", "place")])
+    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("size_x") + F.col("size_y")) - 1e-6
+    return (x.join(y, (x["window"] == y["window"]) & (F.col("component_x") != F.col("component_y"))
+                   & (F.col("size_x") - F.col("place_x") >= needed) & (F.col("size_y") - F.col("place_y") >= needed))
+            .select(F.greatest("text_id_x", "text_id_y").alias("a"), F.least("text_id_x", "text_id_y").alias("b"))
+            .distinct())
+
+
 def links_between(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between different texts; ``texts`` has text_id, doc_id, n_words and sketches."""
+    """Links (a, b) that connect all matching texts; ``texts`` has text_id, doc_id, n_words and sketches."""
     keyed = texts.select("text_id", "doc_id", "n_words", F.explode("sketches").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(keyed.join(shared, "key"), "sketch-members")
     known = members.groupBy("text_id").agg(F.sum("n").alias("weight"), F.min("doc_id").alias("doc_id"))
     known = stored(known, "sketch-weights")
     words = stored(text_words(docs, known), "text-words")
-    waiting = members.join(known.select("text_id", "weight"), "text_id").select("key", "text_id", "n_words", "weight")
-    links = None
-    while True:
-        waiting = stored(waiting, "sketch-waiting")
-        leaders = waiting.groupBy("key").agg(F.max(F.struct("weight", "text_id", "n_words")).alias("leader"))
-        compared = (waiting.join(leaders, "key").where(F.col("text_id") != F.col("leader.text_id"))
-                    .select("key", "text_id", "n_words", "weight", F.col("leader.text_id").alias("with"),
-                            F.col("leader.n_words").alias("with_words")))
-        # Texts whose lengths differ too much cannot reach the similarity.
-        near = F.least("n_words", "with_words") - WINDOW + 1 >= SIMILARITY * (
-            F.greatest("n_words", "with_words") - WINDOW + 1)
-        pairs = stored(compared.where(near).select(F.greatest("text_id", "with").alias("a"),
-                                            F.least("text_id", "with").alias("b")).distinct(), "pairs")
-        checked = stored(matching(pairs, words), "checked-pairs")
-        found = checked.where("linked").select("a", "b")
-        links = found if links is None else links.union(found)
-        if found.isEmpty():
-            return links
-        done = found.select(F.col("a").alias("x"), F.col("b").alias("y"))
-        waiting = compared.join(done, (F.greatest("text_id", "with") == F.col("x"))
-                                & (F.least("text_id", "with") == F.col("y")), "left_anti").select(
-            "key", "text_id", "n_words", "weight")
+    weighed = stored(members.join(known.select("text_id", "weight"), "text_id").select(
+        "key", "text_id", "n_words", "weight", "n"), "sketch-weighed")
+    leaders = weighed.groupBy("key").agg(F.max(F.struct("weight", "text_id", "n_words")).alias("leader"))
+    compared = (weighed.join(leaders, "key").where(F.col("text_id") != F.col("leader.text_id"))
+                .select("text_id", "n_words", F.col("leader.text_id").alias("with"),
+                        F.col("leader.n_words").alias("with_words")))
+    # Texts whose lengths differ too much cannot reach the similarity.
+    near = F.least("n_words", "with_words") - WINDOW + 1 >= SIMILARITY * (
+        F.greatest("n_words", "with_words") - WINDOW + 1)
+    pairs = stored(compared.where(near).select(F.greatest("text_id", "with").alias("a"),
+                                               F.least("text_id", "with").alias("b")).distinct(), "pairs")
+    links = stored(matching(pairs, words), "checked-pairs").where("linked").select("a", "b")
+
+    # Pairs without the leader are still unchecked in sets of three or more that are not yet one component.
+    components = connected_components(links)
+    placed = weighed.where("n > 2").join(components, F.col("text_id") == F.col("node"), "left").select(
+        "key", "text_id", F.coalesce("component", "text_id").alias("component"))
+    placed = stored(placed, "sketch-components")
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    unsettled = placed.join(apart, "key").select("text_id", "component").distinct()
+    sizes = unsettled.groupBy("component").agg(F.count("*").alias("members"))
+    unsettled = stored(words.join(unsettled.join(sizes, "component"), "text_id"), "unsettled-texts")
+    rare = stored(rare_windows(unsettled, window_counts(unsettled)), "rare-windows")
+    others = matching(stored(pairs_across(rare), "pairs"), words)
+    return links.union(stored(others, "checked-pairs").where("linked").select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

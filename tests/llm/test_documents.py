@@ -59,6 +59,17 @@ def test_copies_are_grouped_and_one_stays(spark, docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_near_copies_are_found_within_a_family_that_shares_a_passage(spark):
+    # made-up texts: all share 100 words, which is not enough; two by two they also share half of the rest
+    passage = " ".join(f"common{k}" for k in range(100))
+    rows = []
+    for k in range(600):
+        own = [f"pair{k // 2}x{j}" for j in range(10)] if k < 200 else [f"single{k}x{j}" for j in range(10)]
+        rows.append((k, " ".join([passage, *own, *[f"own{k}x{j}" for j in range(10)]])))
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id: r.group_id for r in groups.collect()} == {k: k - k % 2 if k < 200 else k for k in range(600)}
+
+
 def test_pseudonyms_keep_format_and_links(spark, no_docs):
     # all values are made up
     rows = [("card 4111 1111 1111 1111, then 4111111111111111",), ("no card 4111111111111112, no date 2001-02-30",),
