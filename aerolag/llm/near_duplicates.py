@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolag.llm.components import connected_components
@@ -93,8 +93,13 @@ def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return share if share >= least else 0.0
 
 
+def row_id() -> Column:
+    """A hash of doc_id and text: documents without a doc_id, or that share one, differ by their text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def sketched(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, text_id (a hash of the words, equal for equal texts), number of words, and sketches."""
+    """Per row: doc_id, row_id, text_id (a hash of the words, equal for equal texts), number of words, and sketches."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -102,27 +107,23 @@ def sketched(docs: DataFrame) -> DataFrame:
                 words = word_hashes(data or b"")
                 rows.append((text_hash(words), len(words), order_sketches(labelled_windows(words))))
             yield pd.DataFrame(rows, columns=["text_id", "n_words", "sketches"], index=batch.index).assign(
-                doc_id=batch["doc_id"])
+                doc_id=batch["doc_id"], row_id=batch["row_id"])
 
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("data"))
+    rows = docs.select("doc_id", row_id().alias("row_id"), F.col("text").cast("binary").alias("data"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(run, f"text_id bigint, n_words bigint, sketches array<bigint>, doc_id {kind}")
+    return rows.mapInPandas(run, f"text_id bigint, n_words bigint, sketches array<bigint>, doc_id {kind}, row_id bigint")
 
 
 def text_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The words, as 32-bit hashes in bytes, of the texts in ``wanted`` (text_id, doc_id)."""
+    """The words, as 32-bit hashes in bytes, of the texts in ``wanted`` (text_id, row_id)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = [word_hashes(data or b"") for data in batch["data"]]
-            found = pd.DataFrame({"text_id": [text_hash(w) for w in words],
-                                  "words": [(w >> np.uint64(32)).astype(np.uint32).tobytes() for w in words]},
-                                 index=batch.index)
-            yield found[found["text_id"] == batch["text_id"]]  # a repeated doc_id may hold another text
+            yield batch[["text_id"]].assign(words=[
+                (word_hashes(data or b"") >> np.uint64(32)).astype(np.uint32).tobytes() for data in batch["data"]])
 
-    rows = docs.select("doc_id", F.col("text").cast("binary").alias("data"))
-    chosen = wanted.select("text_id", F.col("doc_id").alias("wanted_id")).hint("merge")
-    return (rows.join(chosen, F.col("doc_id").eqNullSafe(F.col("wanted_id"))).select("text_id", "data")
-            .mapInPandas(run, "text_id bigint, words binary"))
+    rows = docs.select(row_id().alias("row_id"), F.col("text").cast("binary").alias("data"))
+    return (rows.join(wanted.select("text_id", "row_id").hint("merge"), "row_id").dropDuplicates(["row_id"])
+            .select("text_id", "data").mapInPandas(run, "text_id bigint, words binary"))
 
 
 def stored_windows(data: bytes) -> np.ndarray:
@@ -200,11 +201,11 @@ def pairs_across(rare: DataFrame) -> DataFrame:
 
 
 def links_between(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all matching texts; ``texts`` has text_id, doc_id, n_words and sketches."""
-    keyed = texts.select("text_id", "doc_id", "n_words", F.explode("sketches").alias("key"))
+    """Links (a, b) that connect all matching texts; ``texts`` has text_id, row_id, n_words and sketches."""
+    keyed = texts.select("text_id", "row_id", "n_words", F.explode("sketches").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(keyed.join(shared, "key"), "sketch-members")
-    known = members.groupBy("text_id").agg(F.sum("n").alias("weight"), F.min("doc_id").alias("doc_id"))
+    known = members.groupBy("text_id").agg(F.sum("n").alias("weight"), F.min("row_id").alias("row_id"))
     known = stored(known, "sketch-weights")
     words = stored(text_words(docs, known), "text-words")
     weighed = stored(members.join(known.select("text_id", "weight"), "text_id").select(
@@ -234,6 +235,17 @@ def links_between(docs: DataFrame, texts: DataFrame) -> DataFrame:
     return links.union(stored(others, "checked-pairs").where("linked").select("a", "b"))
 
 
+def components_of(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs``: doc_id, row_id and component, equal for all copies of a text."""
+    rows = stored(sketched(docs), "sketches")
+    texts = rows.groupBy("text_id").agg(F.min(F.struct("row_id", "n_words", "sketches")).alias("t")).select(
+        "text_id", "t.row_id", "t.n_words", "t.sketches")
+    groups = connected_components(links_between(docs, texts))
+    placed = rows.join(groups, F.col("text_id") == F.col("node"), "left").select(
+        "doc_id", "row_id", F.coalesce("component", "text_id").alias("component"))
+    return stored(placed, "components")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id and group_id, the smallest doc_id of its group of copies.
 
@@ -241,24 +253,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     match exact copies only; null, empty and blank texts count as equal.
     An empty table gives an empty result.
     """
-    rows = stored(sketched(docs), "sketches")
-    texts = rows.groupBy("text_id").agg(F.min(F.struct("doc_id", "n_words", "sketches")).alias("t")).select(
-        "text_id", "t.doc_id", "t.n_words", "t.sketches")
-    groups = connected_components(links_between(docs, texts))
-    placed = rows.join(groups, F.col("text_id") == F.col("node"), "left").select(
-        "doc_id", F.coalesce("component", "text_id").alias("component"))
-    placed = stored(placed, "components")
+    placed = components_of(docs)
     lowest = placed.groupBy("component").agg(F.min("doc_id").alias("group_id"))
     return placed.join(lowest, "component").select("doc_id", "group_id")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are the first, by doc_id, of their group; one row where that row is repeated."""
-    groups = stored(near_duplicate_groups(docs), "groups")
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("group_id"))).groupBy(F.col("doc_id").alias("_kept")).agg(
-        F.count("*").alias("_times"))
-    kept = docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("_kept")))
+    """One row of ``docs`` per group of copies: the first by doc_id, null last; one where that row is repeated."""
+    placed = components_of(docs)
+    firsts = placed.groupBy("component", "row_id").agg(
+        F.min(F.col("doc_id").isNull()).alias("unnamed"), F.min("doc_id").alias("doc_id"), F.count("*").alias("times"))
+    firsts = firsts.groupBy("component").agg(F.min(F.struct("unnamed", "doc_id", "row_id", "times")).alias("first"))
+    firsts = firsts.select(F.col("first.row_id").alias("_kept"), F.col("first.times").alias("_times"))
+    kept = docs.withColumn("_row", row_id()).join(firsts, F.col("_row") == F.col("_kept"))
     once = kept.where("_times = 1").select(*[F.col(f"`{c}`") for c in docs.columns])
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    place = F.row_number().over(Window.partitionBy("_row").orderBy("doc_id"))
     repeated = kept.where("_times > 1").withColumn("_place", place).where("_place = 1")
     return once.unionByName(repeated.select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -70,6 +70,13 @@ def test_near_copies_are_found_within_a_family_that_shares_a_passage(spark):
     assert {r.doc_id: r.group_id for r in groups.collect()} == {k: k - k % 2 if k < 200 else k for k in range(600)}
 
 
+def test_texts_without_or_with_a_reused_id_stay(spark):
+    rows = [(None, "first text without an id"), (None, "second text without an id"), (None, "second text without an id"),
+            (7, "one text under the id seven"), (7, "quite another under the same id"), (8, "first text without an id")]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([*rows[1:2], *rows[3:]], key=str)
+
+
 def test_pseudonyms_keep_format_and_links(spark, no_docs):
     # all values are made up
     rows = [("card 4111 1111 1111 1111, then 4111111111111111",), ("no card 4111111111111112, no date 2001-02-30",),
