@@ -28,7 +28,9 @@ SSN = r"(?<![\p{L}\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])"
 DATE = (r"(?<![\p{L}\p{N}./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}"
         r"|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9]|[./-][0-9])")
 IPV4 = r"(?<![\p{L}\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
-CARD = r"(?<![\p{L}\p{N}])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+#: Digits with single spaces or hyphens, up to the next value of another kind; cards are looked for inside.
+CARD = (r"(?<![\p{L}\p{N}])[0-9](?:(?:[ -](?!" + "|".join([EMAIL, SSN, DATE, IPV4, r"[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9])"])
+        + r"))?[0-9]){12,}+(?![0-9])")
 CANDIDATE = "|".join([EMAIL, CREDENTIAL, PHONE, SSN, DATE, IPV4, CARD])
 
 #: Date layouts by the shape they are written in; slashed dates with the year last are read month first.
@@ -130,6 +132,41 @@ def check_digit(payload: Column) -> Column:
     return F.element_at(fits, 1).cast("string")
 
 
+def card_pieces(run: Column) -> Column:
+    """``run`` cut into card numbers (``hide``) and the text around them; of several at one place, the longest."""
+    def piece(text: Column, hide: bool) -> Column:
+        return F.array(F.struct(text.alias("text"), F.lit(hide).alias("hide")))
+
+    def card_size(start: Column) -> Column:
+        """Characters of the card number that begins at ``start``, or null."""
+        def is_card(size: Column) -> Column:
+            digits = digits_of(F.substr(run, start, size))
+            return (F.substr(run, start + size - 1, F.lit(2)).rlike("^[0-9](?:[ -]|$)")
+                    & (start + size - 1 <= F.length(run)) & F.length(digits).between(13, 19) & luhn_valid(digits))
+
+        return F.get(F.filter(F.sequence(F.lit(37), F.lit(13), F.lit(-1)), is_card), F.lit(0))
+
+    starts = F.filter(F.sequence(F.lit(1), F.length(run)),
+                      lambda p: (p == 1) | F.substr(run, p - 1, F.lit(2)).rlike("^[ -]"))
+    cards = F.filter(F.transform(starts, lambda p: F.struct(p.alias("at"), card_size(p).alias("size"))),
+                     lambda c: c["size"].isNotNull())
+    begin = F.struct(F.lit(1).alias("next"), F.filter(piece(run, False), lambda _: F.lit(False)).alias("out"))
+    return F.aggregate(
+        cards, begin,
+        lambda acc, c: F.when(c["at"] < acc["next"], acc).otherwise(F.struct(
+            (c["at"] + c["size"]).alias("next"),
+            F.concat(acc["out"], piece(F.substr(run, acc["next"], c["at"] - acc["next"]), False),
+                     piece(F.substr(run, c["at"], c["size"]), True)).alias("out"))),
+        lambda acc: F.concat(acc["out"], piece(F.substr(run, acc["next"]), False)))
+
+
+def pieces(value: Column) -> Column:
+    """One candidate as pieces of text and whether each may be a personal value."""
+    is_run = value.rlike("^[0-9][0-9 -]{12,}$") & ~value.rlike("^[0-9]{32,}$")
+    return F.when(is_run, card_pieces(value)).otherwise(
+        F.array(F.struct(value.alias("text"), F.lit(True).alias("hide"))))
+
+
 def valid_ssn(value: Column) -> Column:
     return ~value.rlike(r"^(?:000|666|9)|-00-|-0000$")
 
@@ -207,13 +244,15 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
     """
     found = F.regexp_extract_all(F.col(text), F.lit(CANDIDATE), 0)
     parts = F.struct(found.alias("found"), F.split(F.col(text), CANDIDATE, -1).alias("between"))
-    changed = let(parts, lambda p: let(
-        F.transform(p["found"], lambda value: pseudonym(value, key)),
+    cut = let(parts, lambda p: F.flatten(F.transform(p["between"], lambda part, i: F.concat(
+        F.array(F.struct(part.alias("text"), F.lit(False).alias("hide"))),
+        F.when(i < F.size(p["found"]), let(F.get(p["found"], i), pieces)).otherwise(F.array())))))
+    changed = let(cut, lambda old: let(
+        F.transform(old, lambda o: F.when(o["hide"], pseudonym(o["text"], key)).otherwise(o["text"])),
         lambda new: F.struct(
-            F.array_join(F.transform(p["between"], lambda part, i: F.concat(
-                part, F.coalesce(F.get(new, i), F.lit("")))), "").alias("text"),
-            F.size(F.filter(F.arrays_zip(p["found"].alias("old"), new.alias("new")),
-                            lambda z: z["old"] != z["new"])).alias("n"))))
+            F.array_join(new, "").alias("text"),
+            F.size(F.filter(F.arrays_zip(old.alias("old"), new.alias("new")),
+                            lambda z: z["old"]["text"] != z["new"])).alias("n"))))
     has_candidate = F.col(text).rlike("[0-9@]")
     staged = docs.select("*", F.when(has_candidate, changed).alias("_changed"))
     columns = [F.coalesce(F.col("_changed.text"), F.col(text)).alias(c) if c == text else F.col(f"`{c}`")

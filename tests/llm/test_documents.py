@@ -92,6 +92,17 @@ def test_pseudonyms_keep_format_and_links(spark, no_docs):
     assert (out[3].text, out[4].text) == (None, "")
 
 
+def test_cards_next_to_other_numbers_are_hidden(spark):
+    # all values are made up
+    card = "4111 1111 1111 1111"
+    rows = [(f"{card} 12/27",), ("4111111111111111 123",), (f"2024 {card} 12 {card}",), (f"{card} 123-45-6789",)]
+    out = [r.text for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "text string"), "key").collect()]
+    hidden = out[0][:19]
+    assert hidden != card and out[0] == f"{hidden} 12/27" and out[1] == hidden.replace(" ", "") + " 123"
+    assert out[2] == f"2024 {hidden} 12 {hidden}"
+    assert out[3].startswith(hidden) and re.fullmatch(r" \d{3}-\d\d-\d{4}", out[3][19:]) and "123-45-6789" not in out[3]
+
+
 def test_mix_meets_targets_and_never_takes_more_than_twice(spark, no_docs):
     rows = [(k, "w " * (k % 50), None if k % 10 == 0 else f"s{k % 5}") for k in range(5000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
