@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import dropwhile
 from math import log
 
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 #: A speaker marker: an optional bracket or hash, one to three words, and a closing sign.
 MARKER = r"^\s*(?:#{1,4}\s*|\*\*|<\|?|\[|\()?([\p{L}][\p{L}0-9_.]{0,19}(?: [\p{L}][\p{L}0-9_.]{0,19}){0,2})\s*(?::\*\*|\*\*:|\|?>|\]:?|\):?|:)(?:\s|$)"
-_MARKER = re.compile(MARKER.replace(r"\p{L}", r"^\W\d_"))
+_MARKER = re.compile(MARKER.replace(r"[\p{L}0-9_.]", r"[\w.]").replace(r"[\p{L}]", r"[^\W\d_]"))
 MAX_MARKERS = 500
 LENGTHS = (40, 200, 600)
 FEATURES = ("marker", "gap", "asks", "size")
@@ -77,16 +78,20 @@ class SpeakerModel:
                 for s, text, line in zip(reversed(path), texts, lines)]
 
     def turns(self, transcript: str) -> list[tuple[str, str]]:
-        """The transcript's turns as (role, text); blank lines only separate."""
-        every = transcript.splitlines()
+        """The transcript's turns as (role, text); texts keep their lines, without markers and blank lines around."""
+        every = transcript.split("\n")
         kept = [k for k, line in enumerate(every) if line.strip()]
         lines, gaps = [every[k] for k in kept], [k > 0 and not every[k - 1].strip() for k in kept]
         turns: list[tuple[str, list[str]]] = []
-        for role, starts, text in self.path(lines, gaps) if lines else []:
+        last = -1
+        for k, (role, starts, text) in zip(kept, self.path(lines, gaps) if lines else []):
             if starts or not turns or turns[-1][0] != role:
                 turns.append((role, []))
-            turns[-1][1].append(text.strip())
-        return [(role, "\n".join(t for t in texts if t)) for role, texts in turns]
+            else:
+                turns[-1][1].extend(every[last + 1:k])
+            turns[-1][1].append(text)
+            last = k
+        return [(role, "\n".join(dropwhile(lambda t: not t.strip(), texts))) for role, texts in turns]
 
 
 def fit_speaker_model(lines: DataFrame) -> SpeakerModel:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from aerolag.llm import line_quality, mixing, near_duplicates, packing, pseudonyms, text_rules
+from aerolag.llm import line_quality, mixing, near_duplicates, packing, pseudonyms, text_rules, transcripts
 
 WORD = r"[^\x20\x09-\x0D]+"
 PROSE = " ".join(f"word{k % 37} of thing{k}" for k in range(120))
@@ -103,6 +103,17 @@ def test_cards_next_to_other_numbers_are_hidden(spark):
     assert out[3].startswith(hidden) and re.fullmatch(r" \d{3}-\d\d-\d{4}", out[3][19:]) and "123-45-6789" not in out[3]
 
 
+def test_turns_keep_their_lines():
+    # a made-up chat
+    states = [("user", True), ("user", False), ("assistant", True), ("assistant", False)]
+    seen = {("marker", 0, "user1"): 0.0, ("marker", 2, "bot_2"): 0.0, ("marker", 1, ""): 0.0, ("marker", 3, ""): 0.0}
+    unseen = {(kind, s): -9.0 if kind == "marker" else 0.0 for kind in transcripts.FEATURES for s in range(4)}
+    follow = [[-1.0, -1.0, -1.0, -9.0], [-1.0, -1.0, -1.0, -9.0], [-1.0, -9.0, -1.0, -1.0], [-1.0, -9.0, -1.0, -1.0]]
+    model = transcripts.SpeakerModel(states, dict.fromkeys(range(4), 0.0), follow, seen, unseen)
+    chat = "User1: How?\n\nBot_2: Like this:\n\n    x = [\n        1]\n\nUser1: Thanks"
+    assert model.turns(chat) == [("user", "How?"), ("assistant", "Like this:\n\n    x = [\n        1]"), ("user", "Thanks")]
+
+
 def test_mix_meets_targets_and_never_takes_more_than_twice(spark, no_docs):
     rows = [(k, "w " * (k % 50), None if k % 10 == 0 else f"s{k % 5}") for k in range(5000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
