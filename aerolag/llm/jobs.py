@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolag.llm import line_quality, mixing, near_duplicates, packing, page_text, pseudonyms, text_rules
-from aerolag.llm import vector_search, warc
+from aerolag.llm import decontamination, line_quality, mixing, near_duplicates, packing, page_text, pseudonyms
+from aerolag.llm import text_rules, vector_search, warc, whitening
 from aerolag.sources.tables import read_table
 
 #: Setting that holds the secret key of the pseudonyms; without it a public default is used.
@@ -66,3 +66,14 @@ def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return page_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on its 16 strongest components, each scaled to a variance of one."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in passages of the benchmark, and of which items."""
+    return decontamination.contaminated_documents(read_table(spark, tables_dir, "documents"),
+                                                  read_table(spark, tables_dir, "benchmark"))
