@@ -17,6 +17,7 @@ flight on each side.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,50 +46,56 @@ def _half(cutoff: int):
             .when(t > cutoff, F.lit(AFTERNOON)))
 
 
-def best_leg_per_day(flights: DataFrame, year: int = 2008, cutoff: int = 1200) -> DataFrame:
+def best_leg_per_day(flights: DataFrame, year: int = 2008, cutoff: int = 1200,
+                     within: Sequence[str] = ()) -> DataFrame:
     """origin, dest, flight_date, half, crs_dep_time, arr_delay, flights.
 
     Per route, day and half of the day (before or after ``cutoff``; the
     cutoff itself belongs to neither), the least arrival delay, the earliest
-    time among the legs with that delay, and the number of legs.
+    time among the legs with that delay, and the number of legs; apart for
+    each value of the columns ``within``.
     """
     legs = trip_legs(flights, year).withColumn("half", _half(cutoff)).where(F.col("half").isNotNull())
-    best = (legs.groupBy("origin", "dest", "flight_date", "half")
+    best = (legs.groupBy(*within, "origin", "dest", "flight_date", "half")
             .agg(F.min(F.struct("arr_delay", "crs_dep_time")).alias("best"),
                  F.count(F.lit(1)).alias("flights")))
-    return best.select("origin", "dest", "flight_date", "half",
+    return best.select(*within, "origin", "dest", "flight_date", "half",
                        F.col("best.crs_dep_time").alias("crs_dep_time"),
                        F.col("best.arr_delay").alias("arr_delay"), "flights")
 
 
-def _join_halves(best: DataFrame, gap_days: int) -> DataFrame:
+def _join_halves(best: DataFrame, gap_days: int, within: Sequence[str] = ()) -> DataFrame:
     first = best.where(F.col("half") == MORNING).select(
-        F.col("origin"), F.col("dest").alias("via"), F.col("flight_date").alias("leg1_date"),
+        *within, F.col("origin"), F.col("dest").alias("via"), F.col("flight_date").alias("leg1_date"),
         F.col("crs_dep_time").alias("leg1_dep_time"), F.col("arr_delay").alias("leg1_arr_delay"),
         F.col("flights").alias("leg1_flights"))
     second = best.where(F.col("half") == AFTERNOON).select(
-        F.col("origin").alias("via2"), F.col("dest"), F.col("flight_date").alias("leg2_date"),
+        *[F.col(c).alias(f"{c}2") for c in within], F.col("origin").alias("via2"), F.col("dest"), F.col("flight_date").alias("leg2_date"),
         F.col("crs_dep_time").alias("leg2_dep_time"), F.col("arr_delay").alias("leg2_arr_delay"),
         F.col("flights").alias("leg2_flights"))
     # Null stopovers never match: '==' is not null-safe.
     cond = ((first["via"] == second["via2"])
             & (second["leg2_date"] == F.date_add(first["leg1_date"], gap_days)))
+    for column in within:
+        cond = cond & first[column].eqNullSafe(second[f"{column}2"])
     return first.join(second, cond, "inner")
 
 
 def best_two_leg_trips(flights: DataFrame, year: int = 2008, gap_days: int = 2,
-                       cutoff: int = 1200) -> DataFrame:
+                       cutoff: int = 1200, within: Sequence[str] = ()) -> DataFrame:
     """The least-delayed trip for every (origin, via, dest, leg1_date).
 
     Both legs lie in ``year``; the first leaves before ``cutoff`` (HHMM), the
     second after it, ``gap_days`` calendar days later from the first leg's
-    destination.  ``total_delay`` is the sum of the two arrival delays.
+    destination.  ``total_delay`` is the sum of the two arrival delays.  With
+    ``within``, only flights that agree in these columns pair; they come first
+    in the result.
     """
     if gap_days < 0:
         raise ValueError("gap_days must not be negative")
-    trips = _join_halves(best_leg_per_day(flights, year, cutoff), gap_days)
+    trips = _join_halves(best_leg_per_day(flights, year, cutoff, within), gap_days, within)
     return trips.select(
-        "origin", "via", "dest", "leg1_date", "leg1_dep_time", "leg1_arr_delay",
+        *within, "origin", "via", "dest", "leg1_date", "leg1_dep_time", "leg1_arr_delay",
         "leg2_date", "leg2_dep_time", "leg2_arr_delay",
         (F.col("leg1_arr_delay") + F.col("leg2_arr_delay")).alias("total_delay"))
 

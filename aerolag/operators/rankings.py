@@ -56,8 +56,8 @@ def ranked_mean_delay(flights: DataFrame, group_cols: Sequence[str], item_col: s
     return ranked.select(*group_cols, "rank", item_col, avg_col)
 
 
-def delay_sums(flights: DataFrame) -> DataFrame:
-    """origin, dest, carrier with sums and counts of both delays over eligible flights.
+def delay_sums(flights: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """origin, dest, carrier with sums and counts of both delays over eligible flights, apart for each value of ``within``.
 
     One pass feeds all three rankings: departure-delay rankings sum the
     ``dep_*`` columns over destinations or carriers, the route ranking uses
@@ -66,7 +66,7 @@ def delay_sums(flights: DataFrame) -> DataFrame:
     """
     dep_ok, arr_ok = operated_with("dep_delay"), operated_with("arr_delay")
     return (flights.where(operated())
-            .groupBy("origin", "dest", "carrier")
+            .groupBy(*within, "origin", "dest", "carrier")
             .agg(F.sum(F.when(dep_ok, F.col("dep_delay"))).alias("dep_sum"),
                  F.count(F.when(dep_ok, 1)).alias("dep_n"),
                  F.sum(F.when(arr_ok, F.col("arr_delay"))).alias("arr_sum"),

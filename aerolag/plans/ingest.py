@@ -190,22 +190,20 @@ def quarantine_bad_archive_rows(spark: SparkSession, tables_dir: str) -> DataFra
 def clean_archives_to_table(spark: SparkSession, archive_df: DataFrame, table_path: str,
                             quarantine_path: str | None = None,
                             on_error: str = "quarantine") -> dict[str, DataFrame]:
-    """Expand, clean and store archives; returns the archive inventory report.
+    """Expand every archive once, clean and store them; returns the archive inventory report.
 
     ``on_error="fail"`` stops before writing when a selected archive is
     unreadable or lacks its month's CSV, or when any line is malformed.
     """
-    selected = months.with_month(archive_df, "path", "zip").where(F.col("selected"))
-    lines = archives.expand_archives(selected.select("path", "content")) \
-        .withColumnRenamed("path", "file_path")
+    lines, inventory = archives.unpack_archives(archive_df, scratch_path(spark, "unpacked-archives"))
     if on_error == "fail":
-        broken = (archives.archive_inventory(selected.select("path", "length", "content"))
-                  .where(F.col("status") != archives.OK).orderBy("path").limit(1).collect())
+        broken = (inventory.where(F.col("selected") & (F.col("status") != archives.OK))
+                  .orderBy("path").limit(1).collect())
         if broken:
             raise BadDeliveryError(f"{broken[0].path}: {broken[0].status}")
-        check_raw_delivery(lines, ext="zip")
-    store_delivery(lines, table_path, quarantine_path, "zip")
-    return {"archives": archives.archive_inventory(archive_df)}
+        check_raw_delivery(lines.withColumnRenamed("path", "file_path"), ext="zip")
+    store_delivery(lines.withColumnRenamed("path", "file_path"), table_path, quarantine_path, "zip")
+    return {"archives": inventory}
 
 
 # --- flight table maintenance ----------------------------------------------------
@@ -215,6 +213,12 @@ def replace_delivered_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flight_table.replace_delivered_months(read_flights(spark, tables_dir), delivery)
 
 
+def month_replacement_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month that the raw files touch: rows that replacing it would add, remove and leave unchanged."""
+    delivery = raw_csv.clean_raw_lines(read_raw_lines(spark, tables_dir)).select(*FLIGHT_COLUMNS)
+    return flight_table.month_replacement_preview(read_flights(spark, tables_dir), delivery)
+
+
 def publish_clean_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flight_table.clean_record_lines(read_flights(spark, tables_dir))
 

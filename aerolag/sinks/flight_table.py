@@ -11,7 +11,7 @@ small ones), so each month gets a few well-sized files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.columns import FLIGHT_COLUMNS, date_month, date_year
@@ -19,12 +19,25 @@ from aerolag.functions.text import csv_field, hhmm, iso_date, two_decimals
 from aerolag.session import scratch_path
 
 PARTITION_COLUMNS = ["year", "month"]
+#: The month that a loaded file is named for, below the month of flight.
+DELIVERY_COLUMNS = ["source_year", "source_month"]
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def with_partition_columns(flights: DataFrame) -> DataFrame:
     return flights.withColumn("year", date_year()).withColumn("month", date_month())
 
 
+def _by_month(flights: DataFrame) -> DataFrameWriter:
+    return (with_partition_columns(flights.select(*FLIGHT_COLUMNS)).hint("rebalance", *PARTITION_COLUMNS)
+            .write.partitionBy(*PARTITION_COLUMNS))
+
+
+def write_whole_table(flights: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write flight rows as the whole table at ``path``; an existing one is an error unless ``mode="overwrite"``."""
+    _by_month(flights).mode(mode).parquet(path)
+
+
 def write_flight_table(flights: DataFrame, path: str, replace_months: bool = True) -> None:
     """Write flight rows to the table at ``path``.
 
@@ -32,9 +45,7 @@ def write_flight_table(flights: DataFrame, path: str, replace_months: bool = Tru
     ``flights`` replaces that partition of the table; other partitions stay
     as they are.  Otherwise rows are appended.
     """
-    out = (with_partition_columns(flights.select(*FLIGHT_COLUMNS))
-           .hint("rebalance", *PARTITION_COLUMNS))
-    writer = out.write.partitionBy(*PARTITION_COLUMNS)
+    writer = _by_month(flights)
     if replace_months:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
@@ -46,17 +57,24 @@ def replace_deliveries(rows: DataFrame, delivered: list[tuple[int, int]], path:
     """Replace what earlier loads of the ``delivered`` months wrote to ``path`` by ``rows``.
 
     ``rows`` carry ``source_year`` and ``source_month``, the month of the file
-    they came from, and the table is partitioned by these.  Lines that a file
-    holds of a neighbouring month therefore never replace that month's own
-    delivery.  A delivered month without rows ends up empty.
+    they came from.  The table is partitioned by these, and flights by year and month of
+    flight above them.  Lines that a file holds of a neighbouring month therefore never
+    replace that month's own delivery.  What a delivery no longer holds ends up empty.
     """
-    spark, columns = rows.sparkSession, ["source_year", "source_month"]
-    filled = {tuple(r) for r in rows.select(*columns).distinct().collect()}  # at most one row per calendar month
+    spark, columns = rows.sparkSession, DELIVERY_COLUMNS
+    if "flight_date" in rows.columns:
+        rows, columns = with_partition_columns(rows), [*PARTITION_COLUMNS, *DELIVERY_COLUMNS]
     (rows.hint("rebalance", *columns).write.partitionBy(*columns).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(path))
+    # both lists have a few rows per calendar month at most
+    filled = {tuple(r) for r in rows.select(*columns).distinct().collect()}
+    stored = {tuple(r) for r in spark.read.schema(rows.schema).parquet(path).select(*columns).distinct().collect()}
+    emptied = {place for place in stored - filled if place[-2:] in set(delivered)}
+    emptied |= {month * (len(columns) // 2) for month in set(delivered) - {place[-2:] for place in stored}}
     nothing = spark.createDataFrame([], rows.drop(*columns).schema)
-    for year, month in sorted(set(delivered) - filled):
-        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/source_year={year}/source_month={month}")
+    for place in emptied:
+        folders = [f"{column}={NO_VALUE if value is None else value}" for column, value in zip(columns, place)]
+        nothing.write.mode("overwrite").parquet("/".join([path.rstrip("/"), *folders]))
 
 
 def read_flight_table(spark: SparkSession, path: str) -> DataFrame:
@@ -68,16 +86,40 @@ def replace_delivered_months(flights: DataFrame, delivery: DataFrame) -> DataFra
     """Rows of ``flights`` outside the months ``delivery`` touches, plus every delivery row.
 
     Touched months are the (year, month) of the delivery's flight dates; a
-    null date is a month of its own.  The touched-month list has at most one
-    row per calendar month, so it is broadcast for a null-safe anti join.
-    Applying the same delivery twice gives the same result.
+    null date is a month of its own.  Applying the same delivery twice gives the same result.
     """
     delivery = delivery.select(*FLIGHT_COLUMNS)
+    return _by_touched_months(flights, delivery, "left_anti").unionByName(delivery)
+
+
+def _by_touched_months(flights: DataFrame, delivery: DataFrame, how: str) -> DataFrame:
+    """Flights in (``left_semi``) or outside (``left_anti``) the months that ``delivery`` touches.
+
+    The list of months has at most one row per calendar month, so it is broadcast for a null-safe join.
+    """
     touched = with_partition_columns(delivery).select("year", "month").distinct()
     base = with_partition_columns(flights.select(*FLIGHT_COLUMNS))
     cond = (base["year"].eqNullSafe(touched["year"])) & (base["month"].eqNullSafe(touched["month"]))
-    kept = base.join(F.broadcast(touched), cond, "left_anti").select(*FLIGHT_COLUMNS)
-    return kept.unionByName(delivery)
+    return base.join(F.broadcast(touched), cond, how).select(*FLIGHT_COLUMNS)
+
+
+def month_replacement_preview(flights: DataFrame, delivery: DataFrame) -> DataFrame:
+    """What ``replace_delivered_months`` would do to each month that ``delivery`` touches.
+
+    year, month, table_rows, delivery_rows, unchanged_rows, removed_rows and
+    added_rows.  A record counts as often as it occurs: one that is three times in
+    the table and twice in the delivery leaves two rows unchanged and one removed.
+    Both sides are reduced to counted records in one shuffle; nothing is written.
+    """
+    sides = [_by_touched_months(flights, delivery, "left_semi").select("*", F.lit(1).alias("old"), F.lit(0).alias("new")),
+             delivery.select(*FLIGHT_COLUMNS, F.lit(0).alias("old"), F.lit(1).alias("new"))]
+    records = (sides[0].unionByName(sides[1]).groupBy(*FLIGHT_COLUMNS)
+               .agg(F.sum("old").alias("old"), F.sum("new").alias("new")))
+    counts = (with_partition_columns(records).groupBy("year", "month")
+              .agg(F.sum("old").alias("table_rows"), F.sum("new").alias("delivery_rows"),
+                   F.sum(F.least("old", "new")).alias("unchanged_rows")))
+    return counts.select("*", (F.col("table_rows") - F.col("unchanged_rows")).alias("removed_rows"),
+                         (F.col("delivery_rows") - F.col("unchanged_rows")).alias("added_rows"))
 
 
 def clean_record_lines(flights: DataFrame) -> DataFrame:
@@ -134,7 +176,7 @@ def dedupe_table_in_place(spark: SparkSession, path: str) -> DataFrame:
     """
     staging = scratch_path(spark, "dedupe-staging")
     table = spark.read.parquet(path)
-    by_delivery = [c for c in ("source_year", "source_month") if c in table.columns]
+    by_delivery = [c for c in DELIVERY_COLUMNS if c in table.columns]
     table.select(*FLIGHT_COLUMNS, *by_delivery).distinct().write.mode("overwrite").parquet(staging)
     if by_delivery:
         replace_deliveries(spark.read.parquet(staging), [], path)

@@ -18,10 +18,12 @@ input batch carries whole archives).  Unreadable archives are reported by
 from __future__ import annotations
 
 import io
+import lzma
 import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +57,9 @@ def _iter_member_lines(zf: zipfile.ZipFile, name: str) -> Iterator[str]:
             yield raw.decode("utf-8", errors="replace")
 
 
-#: What reading a cut-short, damaged or encrypted archive raises; anything else is a fault of the job.
-BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError)
+#: What the ZIP calls raise for archives that are cut short (EOFError), damaged (bad offsets: ValueError, bad
+#: compressed data: zlib.error, LZMAError, OSError), encrypted or packed in an unknown way (RuntimeError).
+BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
 def inspect_archive(path: str, content: bytes) -> tuple[str, int | None]:
@@ -95,6 +98,50 @@ def _expand_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"path": paths, "line_no": nos, "line": lines})
 
 
+def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            name, status, count = member_name(path), None, 0
+            lines = _month_csv_lines(name, content)
+            while status is None:
+                try:
+                    part = list(islice(lines, _OUT_BATCH))
+                    status = None if part else OK
+                except KeyError:
+                    part, status = [], NO_MONTH_CSV
+                except BROKEN_ARCHIVE:
+                    part, status = [], UNREADABLE
+                if part:
+                    yield pd.DataFrame({"path": path, "line_no": range(count + 1, count + len(part) + 1), "line": part,
+                                        "status": None})
+                    count += len(part)
+            yield pd.DataFrame({"path": [path], "line_no": [count], "line": [None], "status": [status]})
+
+
+def _month_csv_lines(name: str | None, content: bytes) -> Iterator[str]:
+    """Lines of the member ``name``; a missing member is a KeyError."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        yield from _iter_member_lines(zf, zf.getinfo(name or "").filename)
+
+
+def unpack_archives(archives: DataFrame, staging: str) -> tuple[DataFrame, DataFrame]:
+    """Read every archive through once, into a table at ``staging``; returns its lines and the inventory.
+
+    The lines (path, line_no, line) are those of ``expand_archives``, the inventory
+    is that of ``archive_inventory``.  An archive turns out to be broken only at its
+    end, so its state follows its lines, and lines of broken archives are left out on reading.
+    """
+    schema = "path string, line_no int, line string, status string"
+    archives.select("path", "content").mapInPandas(_unpack_batches, schema).write.parquet(staging)
+    staged = archives.sparkSession.read.schema(schema).parquet(staging)
+    states = staged.where(F.col("status").isNotNull()).select(
+        "path", "status", F.when(F.col("status") == OK, F.col("line_no")).cast("bigint").alias("csv_lines"))
+    lines = (staged.where(F.col("status").isNull()).select("path", "line_no", "line")
+             .join(states.where(F.col("status") == OK), "path", "left_semi"))
+    inventory = months.with_month(archives.select("path", "length").join(states, "path"), "path", "zip")
+    return lines, inventory.select("path", "year", "month", "selected", "status", "csv_lines", "length")
+
+
 def _inventory_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         results = [inspect_archive(p, c) for p, c in zip(pdf["path"], pdf["content"])]

@@ -116,13 +116,114 @@ def test_archives_expand_clean_and_report(spark):
     assert sorted(tuple(r)[2:] for r in clean) == sorted(EXPECTED_CLEAN[:4])
 
 
+def _archives_df(spark, files):
+    rows = [(path, when, len(data), data) for path, when, data in files]
+    return spark.createDataFrame(rows, "path string, modification_time timestamp, length bigint, content binary")
+
+
+def _month_zip(month: int, lines: list[str], **extra: str) -> bytes:
+    return _zip_bytes({f"On_Time_On_Time_Performance_2008_{month}.csv": "\r\n".join(lines) + "\r\n", **extra})
+
+
+def test_damaged_and_encrypted_archives_are_reported(spark, scratch):
+    good = _month_zip(1, RAW_2008_1)
+    head = good.index(b"PK\x01\x02")
+    encrypted = bytearray(good)  # made up: the flag says encrypted, which needs a password
+    encrypted[6] |= 1
+    encrypted[head + 8] |= 1
+    offset = bytearray(good)  # made up: the directory points before the start of the file
+    offset[-6:-2] = (2 ** 31).to_bytes(4, "little")
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_LZMA) as zf:
+        zf.writestr("On_Time_On_Time_Performance_2008_1.csv", "\n".join(RAW_2008_1 * 50))
+    lzma_damage = bytearray(packed.getvalue())
+    lzma_damage[120:160] = bytes(40)
+    late = bytearray(_month_zip(1, RAW_2008_1[:1] + [f"{k}" * 60 for k in range(30_000)]))
+    middle = len(late) // 2  # made up: broken only after many good lines
+    late[middle:middle + 50] = bytes(50)
+    cases = [encrypted, offset, lzma_damage, late, good[:10], b""]
+    when = dt.datetime(2009, 1, 1)
+    df = _archives_df(spark, [(f"d{k}/On_Time_On_Time_Performance_2008_1.zip", when, bytes(data))
+                              for k, data in enumerate([good, *cases])])
+    lines, inventory = archives.unpack_archives(df, f"{scratch}/unpacked")
+    for report in (inventory, archives.archive_inventory(df)):
+        assert {r.path[:2]: (r.status, r.csv_lines) for r in report.collect()} == {
+            "d0": ("ok", 5), **{f"d{k}": ("unreadable", None) for k in range(1, 7)}}
+    for found in (lines, archives.expand_archives(df)):
+        assert sorted((r.line_no, r.line) for r in found.collect()) == list(enumerate(RAW_2008_1, start=1))
+    report = ingest.clean_archives_to_table(spark, df, f"{scratch}/table", f"{scratch}/quarantine")
+    assert report["archives"].count() == 7
+    assert flight_table.read_flight_table(spark, f"{scratch}/table").count() == 4
+
+
+def test_answers_come_from_the_newest_usable_archive_of_each_month(spark, scratch):
+    from aerolag.operators.rendering import answer_lines
+    from aerolag.plans.answers import answer_archives
+
+    def legs(*rows):
+        return [RAW_2008_1[0], *[f'2008,{day},"AA","1",{a},"",{b},{time},1.00,{delay},0.00,'
+                                 for day, a, b, time, delay in rows]]
+
+    # made-up flights: the first leg is in the January file, the second in the February file
+    january = legs(("2008-01-31", "ORD", "DFW", "0900", "5.00"), ("2008-01-30", "ORD", "DFW", "0900", "1.00"))
+    february = legs(("2008-02-02", "DFW", "LAX", "1300", "-2.00")) + ["cut short"]
+    day = dt.datetime(2009, 1, 1)
+    base = [("d1/On_Time_On_Time_Performance_2008_1.zip", day, _month_zip(1, january)),
+            ("d1/On_Time_On_Time_Performance_2008_2.zip", day, _month_zip(2, february))]
+    answers = answer_archives(_archives_df(spark, base), f"{scratch}/first")
+    got = norm_rows(answers.collect())
+    assert ("itineraries", "ORD-DFW-LAX-2008-01-31,0900 5.00 2008-02-02 1300 -2.00") in got
+    flights = flight_table.read_flight_table(spark, f"{scratch}/first/flights")
+    assert flights.count() == 3 and got == norm_rows(answer_lines(flights).collect())
+    assert [(r.line_no, r.reason) for r in spark.read.parquet(f"{scratch}/first/quarantine").collect()] == [
+        (3, "no_trailing_comma")]
+    assert {"query=carriers_by_origin", "query=itineraries"} < set(os.listdir(f"{scratch}/first/answers"))
+
+    later, earlier = dt.datetime(2009, 2, 1), dt.datetime(2008, 12, 1)
+    other = legs(("2008-01-31", "ORD", "DFW", "0900", "-90.00"))
+    unusable = [
+        ("d2/On_Time_On_Time_Performance_2008_1.zip", later, _month_zip(1, other)[:-30]),
+        ("d3/On_Time_On_Time_Performance_2008_1.zip", later, _month_zip(3, other)),
+        ("d4/On_Time_On_Time_Performance_2008_1.zip", later, _month_zip(1, [other[0].replace("Dest", "dest"), *other[1:]])),
+        ("d5/On_Time_On_Time_Performance_2008_1.zip", earlier, _month_zip(1, other)),
+        ("d0/On_Time_On_Time_Performance_2008_1.zip", day, _month_zip(1, other)),  # as new, lesser path
+        ("d6/On_Time_On_Time_Performance_2008_11.zip", later, _month_zip(11, other))]
+    more = _archives_df(spark, base + unusable)
+    for target, mode in (("second", "errorifexists"), ("second", "overwrite")):
+        assert norm_rows(answer_archives(more, f"{scratch}/{target}", mode).collect()) == got
+    states = {r.path[:2] + r.path[-5]: r.state for r in spark.read.parquet(f"{scratch}/second/archives").collect()}
+    assert states == {"d11": "used", "d12": "used", "d21": "unreadable", "d31": "no_month_csv", "d41": "missing_columns",
+                      "d51": "replaced_by_newer", "d01": "replaced_by_newer", "d61": "month_not_selected"}
+    with pytest.raises(Exception, match="already exists"):
+        answer_archives(more, f"{scratch}/second")
+    newest = _archives_df(spark, [*base, ("d7/On_Time_On_Time_Performance_2008_1.zip", later, _month_zip(1, other))])
+    assert ("itineraries", "ORD-DFW-LAX-2008-01-31,0900 -90.00 2008-02-02 1300 -2.00") in norm_rows(
+        answer_archives(newest, f"{scratch}/third").collect())
+
+
+def test_preview_counts_records_and_is_quiet_after_the_replacement(spark):
+    # made-up rows: repeats, nulls, signed zeros, and a month that the delivery leaves alone
+    schema = raw_csv.clean_raw_lines(raw_df(spark, {P1: RAW_2008_1})).drop("source_file", "source_line").schema
+    a = ("1", "AA", "ORD", None, dt.date(2008, 1, 3), 905, 0.0, None, False)
+    b = ("1", "AA", "ord", None, dt.date(2008, 1, 3), 905, 0.0, None, False)
+    undated = ("2", None, None, None, None, None, None, None, True)
+    march = ("3", "AA", "ORD", "DFW", dt.date(2008, 3, 1), 1, 1.0, 1.0, False)
+    table = spark.createDataFrame([a, a, a, b, undated, march], schema)
+    delivery = spark.createDataFrame([a[:6] + (-0.0,) + a[7:], a, undated, undated, b[:1] + ("ZZ",) + b[2:]], schema)
+    preview = flight_table.month_replacement_preview(table, delivery)
+    assert sorted(map(tuple, preview.collect()), key=str) == [(2008, 1, 4, 3, 2, 2, 1), (None, None, 1, 2, 1, 0, 1)]
+    again = flight_table.month_replacement_preview(flight_table.replace_delivered_months(table, delivery), delivery)
+    assert {(r.removed_rows, r.added_rows) for r in again.collect()} == {(0, 0)}
+
+
 def test_clean_to_table_replaces_months_on_rerun(spark, scratch):
     raw = raw_df(spark, {P1: RAW_2008_1, P2: RAW_2008_2})
     table = os.path.join(scratch, "flights")
     ingest.clean_raw_files_to_table(spark, raw, table)
     ingest.clean_raw_files_to_table(spark, raw, table)
     assert flight_table.read_flight_table(spark, table).count() == 5
-    assert sorted(os.listdir(os.path.join(table, "source_year=2008"))) == ["source_month=1", "source_month=2"]
+    for month in (1, 2):
+        assert os.listdir(f"{table}/year=2008/month={month}/source_year=2008") == [f"source_month={month}"]
 
 
 def test_replace_delivered_months_is_idempotent(spark, tiny_dir):
