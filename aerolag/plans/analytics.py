@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolag.operators import models, network, quality, quantiles, summaries
+from aerolag.operators import models, network, quality, quantiles, summaries, timelines
 from aerolag.session import scratch_path
 from aerolag.sources.tables import read_flights
 
@@ -52,6 +52,9 @@ null_profile_by_month = _job(quality.null_profile_by_month)
 malformed_airport_codes = _job(quality.malformed_airport_codes)
 flight_rule_violations = _job(quality.flight_rule_violations)
 
+last_cancellation_before_departure = _job(timelines.last_cancellation_before_departure)
+competing_service_periods = _job(timelines.competing_service_periods)
+
 
 _OP = "cancelled = false"
 _ALL9 = "flight_num, carrier, origin, dest, flight_date, crs_dep_time, dep_delay, arr_delay, cancelled"
@@ -222,6 +225,40 @@ UNION ALL SELECT {_ALL9}, 'bad_time' FROM ontime_flights
 
 # --- route network and models ----------------------------------------------------
 
+LAST_CANCELLATION_BEFORE_DEPARTURE_SQL = """
+WITH timed AS (
+  SELECT *, row_number() OVER () AS id,
+         (flight_date - DATE '1970-01-01') * 1440 + crs_dep_time // 100 * 60 + crs_dep_time % 100 AS minute
+  FROM ontime_flights
+  WHERE flight_date IS NOT NULL AND origin IS NOT NULL AND crs_dep_time BETWEEN 1 AND 2400 AND crs_dep_time % 100 < 60)
+SELECT d.flight_num, d.carrier, d.origin, d.dest, d.flight_date, d.crs_dep_time, d.dep_delay,
+       CAST(d.minute - c.minute AS INTEGER) AS minutes_since, c.carrier AS cancelled_carrier,
+       c.flight_num AS cancelled_flight_num
+FROM timed AS d LEFT JOIN timed AS c
+  ON c.cancelled AND c.origin = d.origin AND d.minute - c.minute BETWEEN 1 AND 1440
+WHERE NOT d.cancelled
+QUALIFY row_number() OVER (PARTITION BY d.id ORDER BY c.minute DESC NULLS LAST, c.carrier NULLS LAST,
+                                                     c.flight_num NULLS LAST) = 1
+"""
+
+COMPETING_SERVICE_PERIODS_SQL = """
+WITH days AS (
+  SELECT DISTINCT origin, dest, carrier, flight_date FROM ontime_flights
+  WHERE NOT cancelled AND origin IS NOT NULL AND dest IS NOT NULL AND carrier IS NOT NULL AND flight_date IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN flight_date - lag(flight_date) OVER line <= 30 THEN 0 ELSE 1 END AS starts
+  FROM days WINDOW line AS (PARTITION BY origin, dest, carrier ORDER BY flight_date)),
+runs AS (
+  SELECT *, sum(starts) OVER (PARTITION BY origin, dest, carrier ORDER BY flight_date) AS run FROM marked),
+periods AS (
+  SELECT origin, dest, carrier, run, min(flight_date) AS f, max(flight_date) AS l FROM runs GROUP BY ALL)
+SELECT a.origin, a.dest, a.carrier AS carrier_a, b.carrier AS carrier_b, greatest(a.f, b.f) AS overlap_start,
+       least(a.l, b.l) AS overlap_end, CAST(least(a.l, b.l) - greatest(a.f, b.f) + 1 AS INTEGER) AS days
+FROM periods AS a JOIN periods AS b ON a.origin = b.origin AND a.dest = b.dest AND a.carrier < b.carrier
+WHERE greatest(a.f, b.f) <= least(a.l, b.l)
+"""
+
+
 def reachable_airports(spark: SparkSession, tables_dir: str, year: int = 2008) -> DataFrame:
     """Every airport reachable from each airport in ``year``'s network, with the fewest legs."""
     return network.reachable_airports(read_flights(spark, tables_dir), year)

@@ -33,6 +33,8 @@ from tests.helpers import assert_matches_sql, duck, flights_df
     (jobs.null_profile_by_month, jobs.NULL_PROFILE_BY_MONTH_SQL),
     (jobs.malformed_airport_codes, jobs.MALFORMED_AIRPORT_CODES_SQL),
     (jobs.flight_rule_violations, jobs.FLIGHT_RULE_VIOLATIONS_SQL),
+    (jobs.last_cancellation_before_departure, jobs.LAST_CANCELLATION_BEFORE_DEPARTURE_SQL),
+    (jobs.competing_service_periods, jobs.COMPETING_SERVICE_PERIODS_SQL),
 ])
 def test_analytics_match_sql(spark, small_dir, job, sql):
     assert_matches_sql(job(spark, small_dir), small_dir, sql)
