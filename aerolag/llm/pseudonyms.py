@@ -6,7 +6,7 @@ date, an e-mail address another address.  The mapping is one-to-one, so equal
 values stay equal across documents while the originals cannot be read back
 without the key.  Everything runs as built-in column functions.
 
-Recognised and validated: card numbers (Luhn), US social security numbers
+Recognised and validated: card numbers (known beginning, printed grouping, Luhn), US social security numbers
 (issued ranges), telephone numbers (8 to 15 digits), IPv4 addresses (octets up
 to 255), calendar dates from 1900-01-01 to 2079-06-06, e-mail addresses, and
 quoted hexadecimal credentials.  Values that fail validation stay as they are.
@@ -28,9 +28,17 @@ SSN = r"(?<![\p{L}\p{N}-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])"
 DATE = (r"(?<![\p{L}\p{N}./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}"
         r"|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9]|[./-][0-9])")
 IPV4 = r"(?<![\p{L}\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
-#: Digits with single spaces or hyphens, up to the next value of another kind; cards are looked for inside.
-CARD = (r"(?<![\p{L}\p{N}])[0-9](?:(?:[ -](?!" + "|".join([EMAIL, SSN, DATE, IPV4, r"[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9])"])
-        + r"))?[0-9]){12,}+(?![0-9])")
+#: Country codes of telephone numbers by their first digits: one digit, two, or else three.
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+#: How card numbers begin: 2221 to 2720, 30, 34 to 39, 4, 50 to 59 and 6.
+ISSUER = r"(?:22(?:2[1-9]|[3-9])|2[3-6]|27[01]|2720|30|3[4-9]|[456])"
+#: How they are printed: unbroken, or in groups of 4-4-4-4 (-3), 4-6-5 or 4-6-4 with one kind of separator.
+CARD_SHAPES = [r"^[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}\1[0-9]{3}(?![0-9])", r"^[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}",
+               r"^[0-9]{4}([ -])[0-9]{6}\1[0-9]{4,5}", r"^[0-9]{13,19}$"]
+#: An unbroken number, or groups from the first that may begin a card up to the next value of another kind.
+_NEXT = "[ -](?!" + "|".join([EMAIL, SSN, DATE, IPV4, r"[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9])"]) + ")"
+CARD = (rf"(?<![\p{{L}}\p{{N}}])(?={ISSUER})(?:[0-9]{{13,19}}|[0-9]{{4}}(?:{_NEXT}[0-9]{{4,6}}(?![0-9])){{2,200}}+"
+        rf"(?:{_NEXT}[0-9]{{3}}(?![0-9]))?+)(?![0-9])")
 CANDIDATE = "|".join([EMAIL, CREDENTIAL, PHONE, SSN, DATE, IPV4, CARD])
 
 #: Date layouts by the shape they are written in; slashed dates with the year last are read month first.
@@ -133,31 +141,34 @@ def check_digit(payload: Column) -> Column:
 
 
 def card_pieces(run: Column) -> Column:
-    """``run`` cut into card numbers (``hide``) and the text around them; of several at one place, the longest."""
+    """``run`` cut into card numbers (``hide``) and the groups of digits around them; of several at one place, the longest."""
+    def card_at(groups: Column, place: Column) -> Column:
+        """The card number that begins with the group at ``place``, or null."""
+        ahead = F.concat(*[F.coalesce(F.get(groups, place + k), F.lit("")) for k in range(5)])
+        ahead = F.regexp_replace(ahead, "^[ -]", "")
+
+        def longest(text: Column) -> Column:
+            found = [F.regexp_extract(text, shape, 0) for shape in CARD_SHAPES]
+            return F.coalesce(*[F.when((card != "") & luhn_valid(digits_of(card)), card) for card in found])
+
+        return let(ahead, lambda text: F.when(text.rlike("^" + ISSUER), longest(text)))
+
     def piece(text: Column, hide: bool) -> Column:
         return F.array(F.struct(text.alias("text"), F.lit(hide).alias("hide")))
 
-    def card_size(start: Column) -> Column:
-        """Characters of the card number that begins at ``start``, or null."""
-        def is_card(size: Column) -> Column:
-            digits = digits_of(F.substr(run, start, size))
-            return (F.substr(run, start + size - 1, F.lit(2)).rlike("^[0-9](?:[ -]|$)")
-                    & (start + size - 1 <= F.length(run)) & F.length(digits).between(13, 19) & luhn_valid(digits))
+    def step(acc: Column, at: Column) -> Column:
+        """Skip the groups of the last card, and take the next card or group."""
+        gap = F.regexp_extract(at["group"], "^[ -]?", 0)
+        return (F.when(acc["skip"] > 0, F.struct((acc["skip"] - 1).alias("skip"), acc["out"].alias("out")))
+                .when(at["card"].isNull(), F.struct(F.lit(0).alias("skip"), F.concat(acc["out"], piece(at["group"], False)).alias("out")))
+                .otherwise(F.struct((F.size(F.split(at["card"], "[ -]")) - 1).alias("skip"),
+                                    F.concat(acc["out"], piece(gap, False), piece(at["card"], True)).alias("out"))))
 
-        return F.get(F.filter(F.sequence(F.lit(37), F.lit(13), F.lit(-1)), is_card), F.lit(0))
-
-    starts = F.filter(F.sequence(F.lit(1), F.length(run)),
-                      lambda p: (p == 1) | F.substr(run, p - 1, F.lit(2)).rlike("^[ -]"))
-    cards = F.filter(F.transform(starts, lambda p: F.struct(p.alias("at"), card_size(p).alias("size"))),
-                     lambda c: c["size"].isNotNull())
-    begin = F.struct(F.lit(1).alias("next"), F.filter(piece(run, False), lambda _: F.lit(False)).alias("out"))
-    return F.aggregate(
-        cards, begin,
-        lambda acc, c: F.when(c["at"] < acc["next"], acc).otherwise(F.struct(
-            (c["at"] + c["size"]).alias("next"),
-            F.concat(acc["out"], piece(F.substr(run, acc["next"], c["at"] - acc["next"]), False),
-                     piece(F.substr(run, c["at"], c["size"]), True)).alias("out"))),
-        lambda acc: F.concat(acc["out"], piece(F.substr(run, acc["next"]), False)))
+    groups = F.split(run, "(?=[ -])")
+    begin = F.struct(F.lit(0).alias("skip"), F.filter(piece(run, False), lambda _: F.lit(False)).alias("out"))
+    return let(groups, lambda g: F.aggregate(
+        F.transform(g, lambda group, place: F.struct(group.alias("group"), card_at(g, place).alias("card"))),
+        begin, step, lambda acc: acc["out"]))
 
 
 def pieces(value: Column) -> Column:
@@ -167,8 +178,14 @@ def pieces(value: Column) -> Column:
         F.array(F.struct(value.alias("text"), F.lit(True).alias("hide"))))
 
 
-def valid_ssn(value: Column) -> Column:
-    return ~value.rlike(r"^(?:000|666|9)|-00-|-0000$")
+def valid_ssn(digits: Column) -> Column:
+    return ~digits.rlike("^(?:000|666|9)|^...00|0000$")
+
+
+def permute_ssn(digits: Column, key: str) -> Column:
+    """Permute until the number is a valid one again, which keeps the mapping one-to-one among valid numbers."""
+    return F.aggregate(F.sequence(F.lit(1), F.lit(24)), permute_text(digits, F.lit(False), key),
+                       lambda acc, _: F.when(valid_ssn(acc), acc).otherwise(permute_text(acc, F.lit(False), key)))
 
 
 def pseudonym_of_date(value: Column, key: str) -> Column:
@@ -202,26 +219,27 @@ def pseudonym_of_text(value: Column, key: str) -> Column:
     is_phone = value.rlike(r"^[+(]|^[0-9]{3}[.-][0-9]{3}[.-]") & size.between(8, 15)
     is_ssn = value.rlike("^[0-9]{3}-[0-9]{2}-[0-9]{4}$")
     is_card = value.rlike("^[0-9][0-9 -]{12,}$") & luhn_valid(digits)
-    country = F.length(F.regexp_extract(value, r"^\+([0-9]{1,3})(?=[ .(-])", 1))
+    country = F.length(F.regexp_extract(F.when(value.startswith("+"), digits).otherwise(""), COUNTRY, 0))
 
     def plan(kind: str, body: Column, head: Column | None = None, tail: Column | None = None) -> Column:
         """What to permute (``body``) and what to keep around it."""
         return F.struct(F.lit(kind).alias("kind"), (F.lit("") if head is None else head).alias("head"),
                         body.alias("body"), (F.lit("") if tail is None else tail).alias("tail"))
 
-    chosen = (F.when(is_email, plan("email", F.regexp_extract(value, r"^(.*)\.", 1),
-                                    tail=F.regexp_extract(value, r"(\.[^.]*)$", 1)))
+    chosen = (F.when(is_email, plan("email", F.regexp_extract(F.lower(value), r"^(.*)\.", 1),
+                                    tail=F.regexp_extract(F.lower(value), r"(\.[^.]*)$", 1)))
               .when(is_credential, plan("hex", value))
-              .when(is_ssn, F.when(valid_ssn(value), plan("number", digits)))
+              .when(is_ssn, F.when(valid_ssn(digits), plan("ssn", digits)))
               .when(is_card, plan("card", F.substr(digits, F.lit(1), size - 1)))
               .when(is_phone, plan("number", F.substr(digits, country + 1),
                                    head=F.substr(digits, F.lit(1), country))))
 
     def write(p: Column) -> Column:
-        moved = permute_text(p["body"], p["kind"] == "hex", key)
+        moved = F.when(p["kind"] == "ssn", permute_ssn(p["body"], key)).otherwise(
+            permute_text(p["body"], p["kind"] == "hex", key))
         return let(moved, lambda m: F.when(p["kind"].isin("email", "hex"), F.concat(p["head"], m, p["tail"]))
                    .when(p["kind"] == "card", refill(value, F.concat(m, check_digit(m))))
-                   .when(p["kind"] == "number", refill(value, F.concat(p["head"], m))))
+                   .when(p["kind"].isin("number", "ssn"), refill(value, F.concat(p["head"], m))))
 
     return let(chosen, write)
 
@@ -240,7 +258,9 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
     All other columns and all rows stay; ``count`` names an added column with
     the number of replaced values.  A null or empty text stays as it is and
     counts no value.  Repeated rows give equal results, and the work is
-    row by row, without a shuffle.
+    row by row, without a shuffle, also for very long texts.  Addresses that differ
+    in letter case only, and telephone numbers that differ in spacing only, get one
+    pseudonym; addresses are written in lower case.
     """
     found = F.regexp_extract_all(F.col(text), F.lit(CANDIDATE), 0)
     parts = F.struct(found.alias("found"), F.split(F.col(text), CANDIDATE, -1).alias("between"))
@@ -254,9 +274,12 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str | Non
             F.size(F.filter(F.arrays_zip(old.alias("old"), new.alias("new")),
                             lambda z: z["old"]["text"] != z["new"])).alias("n"))))
     has_candidate = F.col(text).rlike("[0-9@]")
-    staged = docs.select("*", F.when(has_candidate, changed).alias("_changed"))
-    columns = [F.coalesce(F.col("_changed.text"), F.col(text)).alias(c) if c == text else F.col(f"`{c}`")
+    free = "changed"
+    while free in {c.lower() for c in docs.columns}:
+        free += "_"
+    staged = docs.select("*", F.when(has_candidate, changed).alias(free))
+    columns = [F.coalesce(F.col(f"{free}.text"), F.col(text)).alias(c) if c == text else F.col(f"`{c}`")
                for c in docs.columns]
     if count:
-        columns.append(F.coalesce(F.col("_changed.n"), F.lit(0)).alias(count))
+        columns.append(F.coalesce(F.col(f"{free}.n"), F.lit(0)).alias(count))
     return staged.select(*columns)

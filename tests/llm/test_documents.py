@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aerolag.llm import line_quality, mixing, near_duplicates, packing, pseudonyms, text_rules, transcripts
@@ -103,6 +104,31 @@ def test_cards_next_to_other_numbers_are_hidden(spark):
     assert out[3].startswith(hidden) and re.fullmatch(r" \d{3}-\d\d-\d{4}", out[3][19:]) and "123-45-6789" not in out[3]
 
 
+def test_ordinary_numbers_stay_and_links_are_kept(spark, no_docs):
+    # all values are made up
+    plain = ["2017 2018 2019 2020 2021 2022 2023", " ".join(map(str, range(1, 31))), "1700000000000 1699999999999",
+             "12 400 5500 61 2400 100 35 7000 18", "| 4.5 | 4000 | 12,000 |"]
+    linked = ["Jo.Smith@Mail.com", "jo.smith@mail.com", "+14375550689", "+1 437 555 0689", "5100 4111 1111 1111 1111",
+              "4111-1111-1111-1111", "3782 822463 10005", "378282246310005"]
+    numbers = [f"{k:03}-{k % 97 + 1:02}-{k + 1000}" for k in range(1, 600) if k != 666]
+    rows = spark.createDataFrame([(t, 1, 2) for t in plain + linked + numbers], "text string, _changed int, changed int")
+    out = [r.text for r in pseudonyms.pseudonymise(rows, "key").collect()]
+    assert out[:len(plain)] == plain
+    mail, mail2, phone, phone2, card, card2, short, short2 = out[len(plain):len(plain) + len(linked)]
+    assert mail == mail2 != "jo.smith@mail.com" and phone == phone2.replace(" ", "") != "+14375550689"
+    assert card[:5] == "5100 " and card[5:] == card2.replace("-", " ") != "4111 1111 1111 1111"
+    assert short.replace(" ", "") == short2 != "378282246310005"
+    hidden = out[len(plain) + len(linked):]
+    assert len(set(hidden)) == len(numbers)
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", h) for h in hidden)
+    assert pseudonyms.pseudonymise(no_docs, "key").count() == 0
+
+
+def test_texts_of_a_shape_are_permuted_one_to_one(spark):
+    every = spark.range(10_000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("t"))
+    assert every.select(pseudonyms.permute_text(F.col("t"), F.lit(False), "key")).distinct().count() == 10_000
+
+
 def test_turns_keep_their_lines():
     # a made-up chat
     states = [("user", True), ("user", False), ("assistant", True), ("assistant", False)]
