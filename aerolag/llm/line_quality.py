@@ -21,11 +21,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolag.llm.words import IS_SPACE, hash_spans, word_bounds
+from aerolag.llm.words import IS_SPACE, hash_spans, slices, word_bounds
 
-#: Bounds of the labelled sample that the model is fitted on.
+#: Bounds of the labelled sample that the model is fitted on: texts, and the memory their bytes and lines take.
 TRAINING_DOCUMENTS = 3_000
-TRAINING_LINES = 64
+TRAINING_BYTES = 100_000_000
+BYTES_PER_LINE = 300
+#: Successive lines that are fitted as one chain; longer texts give several.
+CHAIN_LINES = 64
 #: Lines scored together, so that memory stays bounded.
 LINES_AT_ONCE = 200_000
 
@@ -38,22 +41,43 @@ _N_CLASSES = len(CHARACTERS) + 2
 N_FEATURES = _N_CLASSES - 1 + 4
 
 
+def line_counts(data: bytes) -> np.ndarray:
+    """Per line: bytes of each class, words, words of one byte, words equal to the word before, and bytes in all.
+
+    A text is read slice by slice; a line that goes on in the next slice is added up.
+    """
+    parts, last_word = [np.zeros((1, _N_CLASSES + 4), dtype=np.int64)], None
+    for raw in slices(data):
+        breaks = np.flatnonzero(raw == 10)
+        n_lines = len(breaks) + 1
+        lengths = np.diff(np.concatenate(([-1], breaks, [len(raw)]))) - 1
+        line_of = np.repeat(np.arange(n_lines), lengths + 1)[:len(raw)]
+        starts, ends = word_bounds(raw)
+        hashes, word_line = hash_spans(raw, starts, ends), line_of[starts]
+        same = (hashes[1:] == hashes[:-1]) & (word_line[1:] == word_line[:-1])
+        counts = np.column_stack([
+            np.bincount(line_of * _N_CLASSES + _CLASS[raw], minlength=n_lines * _N_CLASSES).reshape(n_lines, -1),
+            np.bincount(word_line, minlength=n_lines), np.bincount(word_line[ends - starts == 1], minlength=n_lines),
+            np.bincount(word_line[1:][same], minlength=n_lines), lengths])
+        if len(hashes) and word_line[0] == 0 and hashes[0] == last_word:
+            counts[0, -2] += 1
+        if len(hashes) and word_line[-1] == n_lines - 1:
+            last_word = hashes[-1]
+        elif n_lines > 1:
+            last_word = None
+        parts[-1][-1] += counts[0]
+        parts.append(counts[1:])
+        if not len(parts[-1]):
+            parts.pop()
+    return np.concatenate(parts)
+
+
 def line_features(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Features (lines x ``N_FEATURES``) and lengths in bytes of a text's lines; an empty text has one empty line."""
-    raw = np.frombuffer(data, dtype=np.uint8)
-    breaks = np.flatnonzero(raw == 10)
-    n_lines = len(breaks) + 1
-    lengths = np.diff(np.concatenate(([-1], breaks, [len(raw)]))) - 1
-    line_of = np.repeat(np.arange(n_lines), lengths + 1)[:len(raw)]
-    counts = np.bincount(line_of * _N_CLASSES + _CLASS[raw], minlength=n_lines * _N_CLASSES).reshape(n_lines, -1)
-    letters = np.maximum(counts[:, :-1].sum(axis=1), 1)
-    starts, ends = word_bounds(raw)
-    hashes, word_line = hash_spans(raw, starts, ends), line_of[starts]
-    words = np.maximum(np.bincount(word_line, minlength=n_lines), 1)
-    single = np.bincount(word_line[ends - starts == 1], minlength=n_lines)
-    echoed = np.bincount(word_line[1:][(hashes[1:] == hashes[:-1]) & (word_line[1:] == word_line[:-1])],
-                         minlength=n_lines)
-    features = np.column_stack([counts[:, :-1] / letters[:, None], single / words, echoed / words,
+    counts = line_counts(data)
+    classes, (words, single, echoed, lengths) = counts[:, :_N_CLASSES - 1], counts[:, _N_CLASSES:].T
+    letters, words = np.maximum(classes.sum(axis=1), 1), np.maximum(words, 1)
+    features = np.column_stack([classes / letters[:, None], single / words, echoed / words,
                                 letters / words / 10, np.log1p(words) / 5])
     return features.astype(np.float32), lengths
 
@@ -149,18 +173,20 @@ def fit(texts: list[bytes], labels: np.ndarray) -> LineField:
     if len(texts) == 0 or labels.min() == labels.max():
         share = (labels.sum() + 1) / (len(labels) + 2)
         return LineField(np.zeros(n_weights), np.zeros((2, 2)), 0.0, float(np.log(share / (1 - share))))
-    chains = [with_neighbours(line_features(t)[0])[:TRAINING_LINES] for t in texts]
+    whole = [with_neighbours(line_features(t)[0]) for t in texts]
+    chains = [lines[k:k + CHAIN_LINES] for lines in whole for k in range(0, len(lines), CHAIN_LINES)]
+    of_text = np.repeat(labels, [-(-len(lines) // CHAIN_LINES) for lines in whole])
     sizes = np.array([len(c) for c in chains])
     inputs = np.zeros((len(chains), sizes.max(), n_weights), dtype=np.float32)
     for k, chain in enumerate(chains):
         inputs[k, :len(chain)] = chain
     inside = np.arange(sizes.max()) < sizes[:, None]
-    seen = np.diag([float((sizes - 1)[labels == label].sum()) for label in (0, 1)])
+    seen = np.diag([float((sizes - 1)[of_text == label].sum()) for label in (0, 1)])
 
     def gradient(point: np.ndarray) -> np.ndarray:
         weights, follow = point[:-4], point[-4:].reshape(2, 2)
         good, pairs = forward_backward(inputs @ weights, sizes, follow)
-        miss = np.where(inside, labels[:, None] - good, 0).astype(np.float32)
+        miss = np.where(inside, of_text[:, None] - good, 0).astype(np.float32)
         return np.concatenate([np.tensordot(miss, inputs, axes=2), (seen - pairs).ravel()]) / len(chains) - 1e-3 * point
 
     point = ascend(np.zeros(n_weights + 4), gradient, steps=150, rate=0.15)
@@ -178,19 +204,34 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> LineField:
-    """Fit on at most ``TRAINING_DOCUMENTS`` labelled documents that are not held out, chosen by hash."""
-    sample = (labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
-              .select("doc_id", F.col("quality").cast("double").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
-    rows = (docs.select("doc_id", F.col("text").cast("binary").alias("data"))
-            .join(F.broadcast(sample), "doc_id").orderBy("doc_id").collect())
-    return fit([bytes(r["data"] or b"") for r in rows], np.array([r["label"] for r in rows]))
+    """Fit on a bounded sample of the labelled documents that are not held out, chosen by hash.
+
+    At most ``TRAINING_DOCUMENTS`` texts are taken, each whole; one that would
+    exceed ``TRAINING_BYTES`` together with those before is passed over.
+    """
+    named = (labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
+             .select("doc_id", F.col("quality").cast("double").alias("label"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(named), "doc_id")
+    lines = F.length("text") - F.length(F.translate("text", "\n", "")) + 1
+    taken, room = [], TRAINING_BYTES
+    for doc_id, label, size in sorted(texts.select("doc_id", "label", F.octet_length("text") + lines * BYTES_PER_LINE)
+                                      .distinct().collect()):
+        if size <= room:
+            taken.append((doc_id, label))
+            room -= size
+    chosen = docs.sparkSession.createDataFrame(taken, named.schema)
+    rows = (texts.drop("label").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id", "label"])
+            .select("label", F.col("text").cast("binary").alias("data")).orderBy("doc_id", "label").collect())
+    return fit([bytes(r["data"]) for r in rows], np.array([r["label"] for r in rows]))
 
 
 def score_documents(docs: DataFrame, field: LineField, threshold: float = 0.7) -> DataFrame:
     """Per document: doc_id, held_out, score (0 to 1) and predicted (1 from ``threshold`` on).
 
-    Whole texts are scored; null and empty texts count as one empty line.
+    Whole texts are scored, read in slices however long; null and empty texts
+    count as one empty line.  Repeated rows get equal scores, other columns play no part,
+    and an empty table gives an empty result.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -1,10 +1,10 @@
 """Recover who speaks in a chat transcript and render it as canonical turns.
 
 A hidden Markov model runs over the lines of a transcript.  Its states say
-whether a line starts or continues a turn, and of which role.  It reads four
-things of a line: the marker it begins with ("Q:", "[user]", a name and a
-colon), whether a blank line precedes it, whether it asks a question, and its
-length.  Probabilities are counted
+whether a line starts or continues a turn, and of which role.  It reads five
+things of a line: whether it begins with a marker ("Q:", "[user]", a name and a
+colon) and with which, whether a blank line precedes it, whether it asks a question,
+and its length.  Probabilities are counted
 on transcripts with known roles, in Spark; the most likely path (Viterbi) then
 gives the roles, also where markers are missing or unknown.
 """
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 #: A speaker marker: an optional bracket or hash, one to three words, and a closing sign.
 MARKER = r"^\s*(?:#{1,4}\s*|\*\*|<\|?|\[|\()?([\p{L}][\p{L}0-9_.]{0,19}(?: [\p{L}][\p{L}0-9_.]{0,19}){0,2})\s*(?::\*\*|\*\*:|\|?>|\]:?|\):?|:)(?:\s|$)"
 _MARKER = re.compile(MARKER.replace(r"[\p{L}0-9_.]", r"[\w.]").replace(r"[\p{L}]", r"[^\W\d_]"))
-MAX_MARKERS = 500
 LENGTHS = (40, 200, 600)
-FEATURES = ("marker", "gap", "asks", "size")
+FEATURES = ("marked", "marker", "gap", "asks", "size")
+#: The only state where no role is known: all lines form one turn.
+UNKNOWN = "unknown|false"
 TURN = "<|im_start|>{role}\n{text}<|im_end|>"
 
 
@@ -50,7 +51,7 @@ class SpeakerModel:
     unseen: dict[tuple[str, int], float]
 
     def emission(self, state: int, marker: str, gap: bool, line: str) -> float:
-        values = (marker, str(gap).lower(), str(line.rstrip().endswith("?")).lower(),
+        values = (str(marker != "").lower(), marker, str(gap).lower(), str(line.rstrip().endswith("?")).lower(),
                   str(sum(len(line) > limit for limit in LENGTHS)))
         return sum(self.seen.get((kind, state, value), self.unseen[kind, state]) for kind, value in zip(FEATURES, values))
 
@@ -95,18 +96,21 @@ class SpeakerModel:
 
 
 def fit_speaker_model(lines: DataFrame) -> SpeakerModel:
-    """Count the model on lines with known roles: columns conv_id, line_no, line, role, starts and gap."""
+    """Count the model on lines with known roles: columns conv_id, line_no, line, role, starts and gap.
+
+    The model keeps every marker of these lines, so give it a sample of bounded size.
+    """
     state = F.concat_ws("|", "role", F.col("starts").cast("string"))
-    rows = lines.select("conv_id", "line_no", state.alias("state"), marker_of(F.col("line")).alias("marker"),
+    marker = marker_of(F.col("line"))
+    rows = lines.select("conv_id", "line_no", state.alias("state"), (marker != "").cast("string").alias("marked"), marker.alias("marker"),
                         F.col("gap").cast("string").alias("gap"), F.rtrim("line").endswith("?").cast("string").alias("asks"),
                         length_class(F.length("line")).cast("string").alias("size"))
     observed = rows.select("state", F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value"))
                                                         for k in FEATURES])).alias("o"))
-    counts = observed.groupBy("state", "o.kind", "o.value").count().orderBy(
-        F.desc("count"), "state", "kind", "value").limit(MAX_MARKERS).collect()
+    counts = observed.groupBy("state", "o.kind", "o.value").count().collect()
     before = rows.select("conv_id", (F.col("line_no") + 1).alias("line_no"), F.col("state").alias("before"))
     pairs = rows.join(before, ["conv_id", "line_no"], "left").groupBy("before", "state").count().collect()
-    names = sorted({r["state"] for r in counts})
+    names = sorted({r["state"] for r in counts}) or [UNKNOWN]
     number = {name: k for k, name in enumerate(names)}
     follow = [[log(0.01)] * len(names) for _ in names]
     first = {k: log(0.01) for k in range(len(names))}

@@ -132,8 +132,9 @@ def test_texts_of_a_shape_are_permuted_one_to_one(spark):
 def test_turns_keep_their_lines():
     # a made-up chat
     states = [("user", True), ("user", False), ("assistant", True), ("assistant", False)]
-    seen = {("marker", 0, "user1"): 0.0, ("marker", 2, "bot_2"): 0.0, ("marker", 1, ""): 0.0, ("marker", 3, ""): 0.0}
-    unseen = {(kind, s): -9.0 if kind == "marker" else 0.0 for kind in transcripts.FEATURES for s in range(4)}
+    seen = {("marked", 0, "true"): 0.0, ("marked", 2, "true"): 0.0, ("marked", 1, "false"): 0.0, ("marked", 3, "false"): 0.0,
+            ("marker", 0, "user1"): 0.0, ("marker", 2, "bot_2"): 0.0, ("marker", 1, ""): 0.0, ("marker", 3, ""): 0.0}
+    unseen = {(kind, s): -9.0 if kind[:4] == "mark" else 0.0 for kind in transcripts.FEATURES for s in range(4)}
     follow = [[-1.0, -1.0, -1.0, -9.0], [-1.0, -1.0, -1.0, -9.0], [-1.0, -9.0, -1.0, -1.0], [-1.0, -9.0, -1.0, -1.0]]
     model = transcripts.SpeakerModel(states, dict.fromkeys(range(4), 0.0), follow, seen, unseen)
     chat = "User1: How?\n\nBot_2: Like this:\n\n    x = [\n        1]\n\nUser1: Thanks"
@@ -186,3 +187,38 @@ def test_line_field_tells_clean_from_noisy_lines(spark, docs):
     out = line_quality.score_documents(docs, field).collect()
     assert len(out) == len(TEXTS) and all(0 <= r.score <= 1 for r in out)
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in out)
+
+
+def test_bad_lines_far_down_a_text_shape_the_field():
+    # made-up texts: the first 80 lines of all are alike, only later lines tell good from bad
+    rng = np.random.default_rng(4)
+    same = "\n".join(" ".join(rng.choice(["river", "stone", "cold"], 9)) for _ in range(80))
+    good, bad = ["plain words as before"] * 60, ["&&& ### 12 $$$ 999"] * 60
+    texts = [("\n".join([same, *tail])).encode() for tail in [good, bad] * 20]
+    field = line_quality.fit(texts, np.array([1.0, 0.0] * 20))
+    scores = field.scores([texts[0], texts[1]])
+    assert scores[0] > 0.7 > 0.3 > scores[1]
+
+
+def test_line_counts_do_not_depend_on_slices(monkeypatch):
+    rng = np.random.default_rng(2)
+    text = "".join(rng.choice(["a", "a ", "bb bb ", "\n", " ", "x\n\n", "\u00e9 "], 3000)).encode()
+    whole = line_quality.line_counts(text)
+    monkeypatch.setattr("aerolag.llm.words.SLICE_BYTES", 37)
+    assert np.array_equal(line_quality.line_counts(text), whole)
+    assert len(whole) == text.count(b"\n") + 1 and whole[:, -1].sum() + len(whole) - 1 == len(text)
+
+
+def test_fitting_on_labels_takes_whole_texts_within_its_bound(spark, docs, no_docs, monkeypatch):
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality"), F.lit(1).alias("label"))
+    taken = []
+    monkeypatch.setattr(line_quality, "fit", lambda texts, labels: taken.append(texts))
+    line_quality.fit_on_labels(docs.union(docs.limit(3)), labels)
+    monkeypatch.setattr(line_quality, "TRAINING_BYTES", 5000)
+    line_quality.fit_on_labels(docs, labels)
+    used = sorted((t or "").encode() for k, t in enumerate(TEXTS) if zlib.crc32(str(k).encode()) % 4 != 2)
+    assert sorted(taken[0]) == used
+    assert set(taken[1]) < set(used) and sum(map(len, taken[1])) <= 5000
+    monkeypatch.undo()
+    assert 0 < line_quality.fit_on_labels(no_docs, labels).scores([b"x"])[0] < 1
+    assert line_quality.score_documents(no_docs, line_quality.fit([], np.array([]))).count() == 0

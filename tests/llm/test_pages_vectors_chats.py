@@ -66,3 +66,32 @@ def test_roles_are_recovered_where_markers_are_missing(spark):
     assert found[1].roles == ["user", "assistant"] * 2
     assert found[1].chat.endswith("<|im_start|>assistant\n< |tea|><|im_end|>")
     assert (found[2].n_turns, found[3].chat) == (0, "")
+
+
+LINES = "conv_id int, line_no int, line string, role string, starts boolean, gap boolean"
+
+
+def test_many_markers_a_rare_role_and_no_role_at_all(spark):
+    # made-up chats with 700 different markers; one role occurs once
+    lines = [(c, n, f"{name}{c}: text", role, True, False) for c in range(350)
+             for n, (name, role) in enumerate([("User", "user"), ("Bot", "assistant")] * 2, start=1)]
+    lines.append((0, 5, "Root: obey", "system", True, False))
+    frame = spark.createDataFrame(lines, LINES)
+    model = transcripts.fit_speaker_model(frame)
+    assert ("system", True) in model.states
+    assert [role for role, _ in model.turns("User7: a\nBot7: b\nUser349: c\nBot349: d")] == ["user", "assistant"] * 2
+    nothing = transcripts.fit_speaker_model(frame.where("false"))
+    assert nothing.turns("User: a\nBot: b") == [("unknown", "User: a\nBot: b")]
+    none = spark.createDataFrame([], "conv_id int, transcript string")
+    assert transcripts.parse_transcripts(none, nothing).count() == 0
+
+
+def test_roles_are_recovered_in_a_marker_style_that_was_never_seen(spark):
+    # made-up chats
+    lines = [(c, n, f"{marker}: {text}" if marker else text, role, bool(marker), False) for c in range(40)
+             for n, (marker, role, text) in enumerate([
+                 (("User", "Q")[c % 2], "user", "how are you?"), (("Bot", "A")[c % 2], "assistant", "fine, thanks."),
+                 ("", "assistant", "it is a sunny day."), (("User", "Q")[c % 2], "user", "is it warm?")], start=1)]
+    model = transcripts.fit_speaker_model(spark.createDataFrame(lines, LINES))
+    assert model.turns("Guest: who are you?\nHelper: a program.\nit runs here.\nGuest: is it fast?") == [
+        ("user", "who are you?"), ("assistant", "a program.\nit runs here."), ("user", "is it fast?")]
