@@ -4,14 +4,15 @@ A text is the sequence of its five-word windows, each labelled with how often
 it has occurred before.  A sketch takes the windows with the smallest hashes
 and keeps them in text order, so that two texts share a sketch only if they
 share windows in the same order.  Texts that share a sketch are compared by
-aligning their windows within a band around the diagonal; windows aligned in
-order, divided by all windows of both, have to reach 0.8.
+aligning their words within a band around the diagonal; words aligned in
+order, divided by all words of both, have to reach 0.8, so one changed word in nine is
+still a copy.
 
 Exact copies are first joined into one text.  Within a set of texts that share
 a sketch, each is compared with the one that shares the most sketches with
 others.  Where that leaves a set in several components, its texts are compared
-across components if they share one of their rarest windows early enough to
-reach 0.8 at all; no pair that could still link two components is left out.
+across components if they share one of their rarest windows early enough for
+``WINDOW_SIMILARITY``; every such pair is aligned.
 Groups are the connected components of the links.
 """
 
@@ -31,8 +32,10 @@ from aerolag.llm.words import mix64, window_hashes, word_hashes
 
 WINDOW = 5
 SIMILARITY = 0.8
-SKETCHES = 16
-PICKS = 3
+#: Share of equal windows from which texts of one set are compared in any case, also across components.
+WINDOW_SIMILARITY = 0.65
+SKETCHES = 20
+PICKS = 2
 #: Classes in which windows are counted to tell rare from common ones.
 COUNTERS = 1 << 20
 
@@ -73,23 +76,63 @@ def order_sketches(windows: np.ndarray) -> np.ndarray:
     return mix64(np.array(sums, dtype=np.uint64) + _SEEDS).view(np.int64)
 
 
+def rising(places: np.ndarray) -> np.ndarray:
+    """Indices of a longest rising run through ``places``."""
+    if np.all(np.diff(places) > 0):
+        return np.arange(len(places))
+    ends, at, before = [], [], []
+    for k, place in enumerate(places.tolist()):
+        length = bisect_left(ends, place)
+        before.append(at[length - 1] if length else -1)
+        ends[length:length + 1], at[length:length + 1] = [place], [k]
+    run = [at[-1]]
+    while before[run[-1]] >= 0:
+        run.append(before[run[-1]])
+    return np.array(run[::-1])
+
+
+def aligned_words(a: np.ndarray, b: np.ndarray, least: float) -> int:
+    """Words of two texts that are equal and in the same order, along a path through their shared windows.
+
+    Shared windows near the diagonal are the anchors.  Between anchors with one
+    shift, words are compared at that shift; where the shift changes, the words
+    before the best place are compared at the old one, those after it at the new one.
+    """
+    _, in_a, in_b = np.intersect1d(labelled_windows(a), labelled_windows(b), assume_unique=True, return_indices=True)
+    near = np.abs(in_a - in_b) <= abs(len(a) - len(b)) + (1 - least) * max(len(a), len(b))
+    in_a, in_b = in_a[near], in_b[near]
+    if not len(in_a):
+        return 0
+    order = np.argsort(in_a)
+    chosen = order[rising(in_b[order])]
+    shifts = in_b[chosen] - in_a[chosen]
+    first = np.concatenate(([0], np.flatnonzero(np.diff(shifts)) + 1))  # where the shift changes
+    starts, shifts = in_a[chosen][first], shifts[first]
+    total, at, old = 0, max(0, -shifts[0]), shifts[0]
+
+    def equal(start: int, end: int, shift: int) -> np.ndarray:
+        start, end = max(start, 0, -shift), min(end, len(a), len(b) - shift)
+        return a[start:end] == b[start + shift:end + shift] if end > start else np.empty(0, bool)
+
+    for start, new in zip(starts[1:], shifts[1:]):
+        # words up to ``cut`` keep the old shift; the new one goes on behind what is used up in both texts
+        last = int(start)
+        lag = max(0, old - new)
+        kept = np.concatenate(([0], np.cumsum(equal(at, last, old))))
+        later = np.concatenate((np.cumsum(equal(at + lag, last + lag, new)[::-1])[::-1], [0]))
+        size = min(len(kept), len(later))
+        cut = int(np.argmax(kept[:size] + later[:size]))
+        total += int(kept[cut])
+        at, old = at + cut + lag, new
+    return total + int(equal(at, len(a), old).sum())
+
+
 def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Windows of two texts aligned in order within the band, over all windows of both; 0 if below ``least``."""
-    common, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    band = abs(len(a) - len(b)) + (1 - least) * max(len(a), len(b))
-    inside = np.abs(in_a - in_b) <= band
-    order = np.argsort(in_a[inside])
-    places = in_b[inside][order]
-    if len(places) < least * (len(a) + len(b) - len(places)):
+    """Words of two texts aligned in order, over all words of both; 0 if below ``least``."""
+    if min(len(a), len(b)) < least * max(len(a), len(b)):
         return 0.0
-    aligned = len(places)
-    if np.any(np.diff(places) < 0):  # the longest increasing run of places is the alignment
-        ends: list[int] = []
-        for place in places.tolist():
-            at = bisect_left(ends, place)
-            ends[at:at + 1] = [place]
-        aligned = len(ends)
-    share = aligned / (len(a) + len(b) - aligned)
+    aligned = aligned_words(a, b, least)
+    share = aligned / (len(a) + len(b) - aligned) if aligned else 0.0
     return share if share >= least else 0.0
 
 
@@ -126,9 +169,13 @@ def text_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             .select("text_id", "data").mapInPandas(run, "text_id bigint, words binary"))
 
 
+def stored_words(data: bytes) -> np.ndarray:
+    """The words of a text kept as ``text_words`` writes it."""
+    return mix64(np.frombuffer(data, np.uint32).astype(np.uint64))
+
+
 def stored_windows(data: bytes) -> np.ndarray:
-    """The labelled windows of a text kept as ``text_words`` writes it."""
-    return labelled_windows(mix64(np.frombuffer(data, np.uint32).astype(np.uint64)))
+    return labelled_windows(stored_words(data))
 
 
 def counter_of(windows: np.ndarray) -> np.ndarray:
@@ -139,7 +186,7 @@ def matching(pairs: DataFrame, words: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with column ``linked``: whether the texts' alignment reaches ``SIMILARITY``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            linked = [aligned_share(stored_windows(x), stored_windows(y), SIMILARITY) > 0
+            linked = [aligned_share(stored_words(x), stored_words(y), SIMILARITY) > 0
                       for x, y in zip(batch["words_a"], batch["words_b"])]
             yield batch[["a", "b"]].assign(linked=linked)
 
@@ -168,7 +215,7 @@ def window_counts(words: DataFrame) -> np.ndarray:
 def rare_windows(words: DataFrame, counts: np.ndarray) -> DataFrame:
     """The rarest windows of each text in ``words`` (text_id, component, members, words), with place and size.
 
-    All texts order their windows alike.  Two texts that reach ``SIMILARITY``
+    All texts order their windows alike.  Two texts that reach ``WINDOW_SIMILARITY``
     share so many windows that the first shared one is among these in both.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -177,7 +224,7 @@ def rare_windows(words: DataFrame, counts: np.ndarray) -> DataFrame:
             for data in batch["words"]:
                 windows = stored_windows(data)
                 order = np.lexsort((windows, counts[counter_of(windows)]))
-                rare.append(windows[order[:int((1 - SIMILARITY) * len(windows) + 1e-6) + 1]].view(np.int64))
+                rare.append(windows[order[:int((1 - WINDOW_SIMILARITY) * len(windows) + 1e-6) + 1]].view(np.int64))
                 sizes.append(len(windows))
             yield batch[["text_id", "component", "members"]].assign(size=sizes, rare=rare)
 
@@ -187,13 +234,13 @@ def rare_windows(words: DataFrame, counts: np.ndarray) -> DataFrame:
 
 
 def pairs_across(rare: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts in different components whose rare windows allow for ``SIMILARITY``."""
+    """Pairs (a, b) of texts in different components whose rare windows allow for ``WINDOW_SIMILARITY``."""
     largest = rare.groupBy("window").agg(F.max(F.struct("members", "component")).alias("largest"))
     # Of two texts in different components, at least one is outside the window's largest.
     outside = rare.join(largest, "window").where(F.col("component") != F.col("largest.component"))
     x = outside.select("window", *[F.col(c).alias(f"{c}_x") for c in ("text_id", "component", "size", "place")])
     y = rare.select("window", *[F.col(c).alias(f"{c}_y") for c in ("text_id", "component", "size", "place")])
-    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("size_x") + F.col("size_y")) - 1e-6
+    needed = WINDOW_SIMILARITY / (1 + WINDOW_SIMILARITY) * (F.col("size_x") + F.col("size_y")) - 1e-6
     return (x.join(y, (x["window"] == y["window"]) & (F.col("component_x") != F.col("component_y"))
                    & (F.col("size_x") - F.col("place_x") >= needed) & (F.col("size_y") - F.col("place_y") >= needed))
             .select(F.greatest("text_id_x", "text_id_y").alias("a"), F.least("text_id_x", "text_id_y").alias("b"))
@@ -215,8 +262,7 @@ def links_between(docs: DataFrame, texts: DataFrame) -> DataFrame:
                 .select("text_id", "n_words", F.col("leader.text_id").alias("with"),
                         F.col("leader.n_words").alias("with_words")))
     # Texts whose lengths differ too much cannot reach the similarity.
-    near = F.least("n_words", "with_words") - WINDOW + 1 >= SIMILARITY * (
-        F.greatest("n_words", "with_words") - WINDOW + 1)
+    near = F.least("n_words", "with_words") >= SIMILARITY * F.greatest("n_words", "with_words")
     pairs = stored(compared.where(near).select(F.greatest("text_id", "with").alias("a"),
                                                F.least("text_id", "with").alias("b")).distinct(), "pairs")
     links = stored(matching(pairs, words), "checked-pairs").where("linked").select("a", "b")
@@ -254,7 +300,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     An empty table gives an empty result.
     """
     placed = components_of(docs)
-    lowest = placed.groupBy("component").agg(F.min("doc_id").alias("group_id"))
+    # stored first, so that a very large group can be split when it is joined
+    lowest = stored(placed.groupBy("component").agg(F.min("doc_id").alias("group_id")), "group-ids")
     return placed.join(lowest, "component").select("doc_id", "group_id")
 
 
@@ -264,9 +311,9 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = placed.groupBy("component", "row_id").agg(
         F.min(F.col("doc_id").isNull()).alias("unnamed"), F.min("doc_id").alias("doc_id"), F.count("*").alias("times"))
     firsts = firsts.groupBy("component").agg(F.min(F.struct("unnamed", "doc_id", "row_id", "times")).alias("first"))
-    firsts = firsts.select(F.col("first.row_id").alias("_kept"), F.col("first.times").alias("_times"))
-    kept = docs.withColumn("_row", row_id()).join(firsts, F.col("_row") == F.col("_kept"))
-    once = kept.where("_times = 1").select(*[F.col(f"`{c}`") for c in docs.columns])
-    place = F.row_number().over(Window.partitionBy("_row").orderBy("doc_id"))
-    repeated = kept.where("_times > 1").withColumn("_place", place).where("_place = 1")
-    return once.unionByName(repeated.select(*[F.col(f"`{c}`") for c in docs.columns]))
+    firsts = firsts.select("first.row_id", "first.times")
+    every = docs.select(row_id().alias("row_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    kept = every.join(firsts, "row_id")
+    place = F.row_number().over(Window.partitionBy("row_id").orderBy("doc.doc_id"))
+    repeated = kept.where("times > 1").withColumn("place", place).where("place = 1")
+    return kept.where("times = 1").select("doc.*").unionByName(repeated.select("doc.*"))

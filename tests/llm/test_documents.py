@@ -60,6 +60,49 @@ def test_copies_are_grouped_and_one_stays(spark, docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def longest_common(a, b):
+    """Words of two texts that are equal and in the same order, by trying all alignments."""
+    best = [0] * (len(b) + 1)
+    for word in a:
+        row = [0]
+        for k, other in enumerate(b):
+            row.append(best[k] + 1 if word == other else max(row[-1], best[k + 1]))
+        best = row
+    return best[-1]
+
+
+def test_alignment_finds_the_equal_words_of_edited_texts():
+    rng = np.random.default_rng(8)
+    for changes in (0, 3, 12):
+        a = rng.integers(0, 60, 200)
+        b = a.tolist()
+        for _ in range(changes):
+            at = int(rng.integers(0, len(b)))
+            b[at:at + rng.integers(0, 3)] = rng.integers(100, 200, rng.integers(0, 3)).tolist()
+        true = longest_common(a.tolist(), b)
+        words = [np.array(x, dtype=np.uint64) for x in (a, b)]
+        assert 0.95 * true - 1 <= near_duplicates.aligned_words(*words, 0.8) <= true
+        assert near_duplicates.aligned_words(*words[::-1], 0.8) <= true
+
+
+def test_texts_with_nine_words_in_ten_equal_are_copies(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for k in range(40):  # made-up texts: an original, one with a tenth of its words changed, one with a fifth
+        words = np.array([f"w{k}x{j}" for j in rng.integers(0, 200, 300)], dtype=object)
+        for j, share in enumerate((0, 10, 5)):
+            edited = words.copy()
+            if share:
+                edited[rng.choice(300, 300 // share, replace=False)] = "changed"
+            rows.append((3 * k + j, " ".join(edited), 1, 2, 3))
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, _row int, _kept int, times int")
+    groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(frame).collect()}
+    assert sum(groups[3 * k + 1] == 3 * k for k in range(40)) >= 36
+    assert all(groups[3 * k + 2] == 3 * k + 2 for k in range(40))
+    kept = near_duplicates.without_near_duplicates(frame)
+    assert kept.columns == frame.columns and {r._row for r in kept.collect()} == {1}
+
+
 def test_near_copies_are_found_within_a_family_that_shares_a_passage(spark):
     # made-up texts: all share 100 words, which is not enough; two by two they also share half of the rest
     passage = " ".join(f"common{k}" for k in range(100))
