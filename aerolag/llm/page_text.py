@@ -24,14 +24,15 @@ from pyspark.sql import functions as F
 from aerolag.llm.labelled_pages import LABELLED_PAGES
 
 #: Elements whose content is never text to read.
-SILENT = ("script", "style", "noscript", "template", "textarea", "select", "svg", "iframe", "object", "math", "title")
+SILENT = ("script", "style", "noscript", "template", "textarea", "select", "svg", "iframe", "object", "title")
 CLUTTER_TAGS = {"head", "nav", "form", "button", "dialog", "aside", "footer"}
 CONTENT_TAGS = {"body", "main", "article"}
 WORD_SCORE = 3.0
 VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "td",
-          "th", "time", "tt", "u", "var", "wbr"}
+          "th", "time", "tt", "u", "var", "wbr",
+          "math", "mfrac", "mi", "mn", "mo", "mrow", "msqrt", "msub", "msubsup", "msup", "mtext", "semantics"}
 SPACED = {"br", "td", "th", "img"}
 
 TOKEN = re.compile(
@@ -39,6 +40,7 @@ TOKEN = re.compile(
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>"
     r"|(?P<text>[^<]+|<)", re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+FORM_TAG = re.compile(r"</?form\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>", re.IGNORECASE)
 NAME_PART = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
@@ -106,7 +108,15 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 
 
 def main_text(page: str, weights: Weights | None = None) -> str:
-    """The article's text, one line per block, with character references decoded."""
+    """The article's text, one line per block, with character references decoded.
+
+    Forms are left out, unless nothing else is left: then one encloses the whole page and is read like any element.
+    """
+    return stretch_text(page, weights) or (stretch_text(FORM_TAG.sub("", page), weights) if FORM_TAG.search(page) else "")
+
+
+def stretch_text(page: str, weights: Weights | None = None) -> str:
+    """The text of the best-scoring stretch of a page."""
     weights = weights or learned_weights()
     scores: list[float] = []
     parts: list[str] = []  # what each scored token adds to the text: words, a space, or a block break

@@ -70,8 +70,8 @@ def learn_codes(sample: np.ndarray, longest: float, neighbours: int, target: flo
     level = np.hstack([sample / longest, np.sqrt(np.clip(1 - (norms / longest) ** 2, 0, 1))])
     centre = level.mean(axis=0)
     directions = np.hstack([learn_rotation(level - centre, seed) for seed in range(ROTATIONS)])
-    spare = -directions.shape[1] % 64
-    codes = BinaryCodes(centre, longest, np.hstack([directions, directions[:, :spare]]), 0)
+    width = directions.shape[1]
+    codes = BinaryCodes(centre, longest, directions[:, np.arange(-(-width // 64) * 64) % width], 0)  # whole words
     queries = sample[:SAMPLE_QUERIES]
     stored, asked, distances = codes.of(sample), codes.of(queries, query=True), []
     for k, query in enumerate(queries):

@@ -213,6 +213,16 @@ def test_packing_is_exact_gapless_and_tight(docs, no_docs):
     assert packing.pack(no_docs).count() == 0
 
 
+def test_a_million_spaces_are_packed(spark):
+    text = "a" + " " * 1_000_000 + "b"
+    ids = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode(
+        text, add_special_tokens=False).ids
+    rows = packing.pack(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).collect()
+    whole = np.array([*ids, 2], dtype="<u4")
+    assert sum(r.length for r in rows) == len(whole)
+    assert all(r.ids_crc32 == zlib.crc32(whole[r.start:r.start + r.length].tobytes()) for r in rows)
+
+
 def test_packing_plan_is_near_the_lower_bound():
     lengths = np.random.default_rng(1).integers(1, 1025, 20_000)
     runs, sequences = packing.plan_packing(dict(Counter(lengths.tolist())), 1024)

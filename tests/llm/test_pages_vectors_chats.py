@@ -36,6 +36,21 @@ def test_main_text_leaves_clutter_out_and_nothing_else(spark):
     assert texts == {1: "A&B\nOne two three link.\nEnd.", 2: "", 3: "", 4: ""}
 
 
+def test_a_form_around_the_page_and_formulas_keep_their_text():
+    # made-up pages
+    page = "<body><form action='>'><div><p>One two three.</p><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> be.</p></div></form></body>"
+    assert page_text.main_text(page) == "One two three.\nLet x=2 be."
+    assert page_text.main_text("<body><p>One two three.</p><form><p>Your name</p></form></body>") == "One two three."
+
+
+def test_vectors_of_three_components_are_searched(spark):
+    data = np.random.default_rng(1).normal(size=(60, 3))
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(data)], "vec_id bigint, embedding array<double>")
+    found = vector_search.nearest(vectors, F.col("vec_id") == 0, 5).orderBy("rank").collect()
+    scores = data @ data[0]
+    assert len(found) == 5 and found[0].vec_id == int(np.argsort(-scores[1:])[0]) + 1
+
+
 def test_vector_search_recalls_brute_force(spark):
     data = np.random.default_rng(3).normal(size=(1500, 24))
     data[7] = data[8]  # a tie
