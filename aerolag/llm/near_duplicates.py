@@ -33,7 +33,7 @@ from aerolag.llm.words import mix64, window_hashes, word_hashes
 WINDOW = 5
 SIMILARITY = 0.8
 #: Share of equal windows from which texts of one set are compared in any case, also across components.
-WINDOW_SIMILARITY = 0.65
+WINDOW_SIMILARITY = 0.8
 SKETCHES = 20
 PICKS = 2
 #: Classes in which windows are counted to tell rare from common ones.
