@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerolag.operators import delay_cube as cube
 from aerolag.operators import models, network, quality, quantiles, summaries, timelines
 from aerolag.session import scratch_path
 from aerolag.sources.tables import read_flights
@@ -279,3 +280,10 @@ def predict_cancellation(spark: SparkSession, tables_dir: str, model_path: str |
     """Train on flights before 2008, save the model, score every 2008 flight."""
     path = model_path or scratch_path(spark, "models/cancellation")
     return models.predict_cancellation(read_flights(spark, tables_dir), path)
+
+
+def delay_cube(spark: SparkSession, tables_dir: str, summaries_path: str | None = None) -> DataFrame:
+    """Store monthly summaries of the flights, then answer every level of carrier, origin and year from them alone."""
+    path = summaries_path or scratch_path(spark, "delay-summaries")
+    cube.store_month_summaries(read_flights(spark, tables_dir), path)
+    return cube.delay_cube(spark, path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolag.operators import itineraries, rankings, rendering
+from aerolag.operators import itineraries, rankings, rendering, trip_plans
 from aerolag.sources.tables import read_flights
 
 
@@ -203,3 +203,51 @@ def ranking_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def itinerary_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rendering.itinerary_lines(itineraries.best_two_leg_trips(read_flights(spark, tables_dir)))
+
+
+BEST_TRIPS_UP_TO_FOUR_LEGS_SQL = """
+WITH legs AS (
+  SELECT origin, dest, flight_date, crs_dep_time < 1200 AS morning, min(arr_delay) AS delay FROM ontime_flights
+  WHERE NOT cancelled AND arr_delay IS NOT NULL AND crs_dep_time <> 1200 AND year(flight_date) = 2008 GROUP BY ALL),
+two AS (
+  SELECT a.origin, b.dest, a.flight_date AS leg1_date, 2 AS legs, [a.dest] AS stopovers, a.delay + b.delay AS total_delay
+  FROM legs AS a JOIN legs AS b ON a.dest = b.origin AND b.flight_date = a.flight_date + 2 WHERE a.morning AND NOT b.morning),
+three AS (
+  SELECT t.origin, b.dest, leg1_date, 3 AS legs, list_append(stopovers, t.dest) AS stopovers, total_delay + b.delay AS total_delay
+  FROM two AS t JOIN legs AS b ON t.dest = b.origin AND b.flight_date = leg1_date + 4 WHERE NOT b.morning),
+four AS (
+  SELECT t.origin, b.dest, leg1_date, 4 AS legs, list_append(stopovers, t.dest) AS stopovers, total_delay + b.delay AS total_delay
+  FROM three AS t JOIN legs AS b ON t.dest = b.origin AND b.flight_date = leg1_date + 6 WHERE NOT b.morning)
+SELECT * FROM (FROM two UNION ALL FROM three UNION ALL FROM four)
+QUALIFY row_number() OVER (PARTITION BY origin, dest, leg1_date, legs ORDER BY total_delay, stopovers) = 1
+"""
+
+PLAN_TRIPS_FROM_HISTORY_SQL = """
+WITH known AS (
+  SELECT carrier, origin, dest, avg(arr_delay) AS expected FROM ontime_flights
+  WHERE NOT cancelled AND arr_delay IS NOT NULL AND flight_date < DATE '2008-01-01' GROUP BY ALL),
+legs AS (
+  SELECT f.*, expected, CASE WHEN NOT cancelled THEN arr_delay END AS delay
+  FROM ontime_flights AS f JOIN known USING (carrier, origin, dest)
+  WHERE crs_dep_time IS NOT NULL AND year(flight_date) = 2008)
+SELECT a.origin, a.dest AS via, b.dest, a.flight_date AS leg1_date, a.carrier AS leg1_carrier,
+       a.flight_num AS leg1_flight_num, a.crs_dep_time AS leg1_dep_time, b.flight_date AS leg2_date,
+       b.carrier AS leg2_carrier, b.flight_num AS leg2_flight_num, b.crs_dep_time AS leg2_dep_time,
+       a.expected + b.expected AS expected_delay, a.delay + b.delay AS total_delay
+FROM legs AS a JOIN legs AS b ON a.dest = b.origin AND b.flight_date = a.flight_date + 2
+WHERE a.crs_dep_time < 1200 AND b.crs_dep_time > 1200
+QUALIFY row_number() OVER (
+  PARTITION BY a.origin, a.dest, b.dest, a.flight_date
+  ORDER BY a.expected, a.crs_dep_time, a.carrier, a.flight_num NULLS LAST, a.cancelled, a.arr_delay NULLS LAST,
+           b.expected, b.crs_dep_time, b.carrier, b.flight_num NULLS LAST, b.cancelled, b.arr_delay NULLS LAST) = 1
+"""
+
+
+def best_trips_up_to_four_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The least-delayed 2008 trip with one, with two and with three stopovers, per origin, destination and start."""
+    return trip_plans.best_trips_by_legs(read_flights(spark, tables_dir))
+
+
+def plan_trips_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """2008 trips planned by the delays known before 2008, with how late they really were."""
+    return trip_plans.plan_trips_from_history(read_flights(spark, tables_dir))
