@@ -37,4 +37,23 @@ LABELLED_PAGES = [
     <div class="author-box byline-links"><a>More by this author</a></div></main>
     <aside role="complementary"><p>Weather: rain</p><a>Forecast</a></aside>
     <footer role="contentinfo"><p>Registered charity</p><a>Privacy</a></footer></body>""",
+    """<body><div><a>Start</a> <a>Trips</a> <a>Prices</a></div><div>Spend the winter in the south: seven nights with
+    breakfast from two hundred, only until Sunday night.</div><article><!--[--><h1>Snow closes the pass</h1><p>Early.</p>
+    <p>The road over the pass was shut at noon after half a metre of snow fell within a day.</p><p>Buses turn back at the inn.
+    </p><p>More soon.</p><!--]--></article><div>Our readers also liked the story of the lost sledge and the one about the old inn.</div>
+    <footer>Printed and published in the valley since the year of the great flood.</footer></body>""",
+    """<body><div><div><p>Try our paper for four weeks without paying anything, then decide at your leisure.</p></div></div>
+    <div><div><!--[--><h1>Bread without kneading</h1><p>Stir flour, water, salt and very little yeast in a large bowl until no dry
+    flour is left, then cover it and let it stand overnight in a cool room.</p><div>In the morning fold the dough four times, let it rest
+    for an hour, and bake it in a hot iron pot with the lid on for thirty minutes.</div><!--]--></div></div>
+    <div><ul><li><a>Soups</a></li><li><a>Cakes for every day of the week</a></li><li><a>Salads</a></li></ul></div>
+    <div><p>You are reading the free edition. Members see all recipes and no notices like this one.</p></div></body>""",
+    """<body><ul><li><a>News</a></li><li><a>Letters</a></li></ul><section><p>This site stores small files on your device to count its
+    visitors.</p></section><section><!--[--><h2>Choir seeks voices</h2><p>The choir meets on <i>Mondays</i> in the old school.</p>
+    <ul><li>Basses</li><li>Tenors, above all</li></ul><p>Ask for <a>Ms Lund</a>.</p><!--]--></section><section><h3>Write to us</h3>
+    <p>Tell us what you think about this page and we may print it.</p></section><div><span>Page made in</span> <span>0.2 s</span></div></body>""",
+    """<body><header><div>Village news, weather and ferry times</div></header><article><!--[--><header><h1>Lamps out</h1></header>
+    <div><p>The street lamps by the harbour stay dark this week.</p><p>A cable broke on Friday.</p><p>Bring a torch.</p><!--]--></div>
+    </article><aside><div>Ferries leave at seven, nine and noon.</div></aside><div><div>Rent a boat for the day from the old boathouse.</div></div>
+    </body>""",
 ]

@@ -36,6 +36,36 @@ def test_main_text_leaves_clutter_out_and_nothing_else(spark):
     assert texts == {1: "A&B\nOne two three link.\nEnd.", 2: "", 3: "", 4: ""}
 
 
+def test_the_stretch_alone_leaves_out_clutter_with_unknown_names(spark):
+    # a made-up page whose class names are in no labelled page
+    page = """<body><div class="zk1"><ul><li><a>Home</a></li><li><a>Maps</a></li></ul></div><div class="zk2">Big sale on all garden tools today.</div>
+    <article class="zk3"><h1>A well is found</h1><p>Workers found an old well under the market square.</p><p>It is dry.</p>
+    <ul><li>Depth: nine metres</li><li>Age: unknown</li></ul><p>Digging goes on.</p></article>
+    <div class="zk4"><p>Seven more stories you may like.</p><p>Save on heating.</p></div></body>"""
+    text = ("A well is found\nWorkers found an old well under the market square.\nIt is dry.\n"
+            "Depth: nine metres\nAge: unknown\nDigging goes on.")
+    weights = page_text.Weights(page_text.learned_weights().tags, {})
+    assert page_text.main_text(page, weights) == page_text.main_text(page) == text
+    pages = spark.createDataFrame([(1, "u", page, "t", 9)], "page_id bigint, url string, html string, text string, n_chars int")
+    assert [tuple(r) for r in page_text.extract_main_text(pages).collect()] == [(1, "u", text, len(text))]
+    assert page_text.extract_main_text(pages.where("false")).collect() == []
+
+
+def test_marked_text_of_labelled_pages_is_found():
+    plain = page_text.Weights({}, {})
+    for page in page_text.LABELLED_PAGES:
+        marked = page[page.index(page_text.MARKS[0]):page.index(page_text.MARKS[1])]
+        assert page_text.main_text(page) == page_text.stretch_text(marked, plain)
+
+
+def test_best_stretch_equals_all_stretches():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        scores = rng.integers(-4, 4, rng.integers(0, 12)).astype(float).tolist()
+        start, end = page_text.best_stretch(scores)
+        assert sum(scores[start:end]) == max(sum(scores[a:b]) for a in range(len(scores) + 1) for b in range(a, len(scores) + 1))
+
+
 def test_a_form_around_the_page_and_formulas_keep_their_text():
     # made-up pages
     page = "<body><form action='>'><div><p>One two three.</p><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> be.</p></div></form></body>"
