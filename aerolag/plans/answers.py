@@ -1,6 +1,6 @@
-"""From delivered archives to published answers in one run.
+"""From delivered archives to published answers in one run, and answers brought up to date after a delivery.
 
-Everything a run makes lies below one output folder:
+Everything a run from archives makes lies below one output folder:
 
 * ``archives``: every archive with its month and what became of it;
 * ``flights``: the clean flight table, partitioned by year and month of flight;
@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolag.functions.columns import FLIGHT_COLUMNS
-from aerolag.operators.rendering import answer_lines
+from aerolag.operators.rendering import answer_lines, answer_lines_by_subject
 from aerolag.session import scratch_path
-from aerolag.sinks.flight_table import write_whole_table
-from aerolag.sinks.lines import read_answers, write_answers
+from aerolag.sinks.flight_table import (DELIVERY_COLUMNS, read_flight_table, replace_delivered_months, write_flight_table,
+                                        write_whole_table)
+from aerolag.sinks.lines import read_answers, write_answers, write_lines
 from aerolag.sources import archives, raw_csv
-from aerolag.sources.tables import read_archives
+from aerolag.sources.tables import read_archives, read_flights, read_raw_lines
 
 USED = "used"
 REPLACED = "replaced_by_newer"
@@ -77,3 +78,53 @@ def answer_archives(archive_df: DataFrame, output_dir: str, mode: str = "errorif
 def answers_from_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of all four delay answers over the delivered archives."""
     return answer_archives(read_archives(spark, tables_dir), scratch_path(spark, "archive-answers"))
+
+
+SUBJECT = ["query", "origin", "dest", "via", "leg1_date"]
+
+
+def changed_lines(old: DataFrame, new: DataFrame) -> DataFrame:
+    """query, old_line, new_line of every subject whose line is new, gone or different.
+
+    Both sides have the columns of ``answer_lines_by_subject``.  They meet in one
+    aggregation, in which null codes are equal.
+    """
+    sides = [old.select(*SUBJECT, F.col("line").alias("old_line"), F.lit(None).cast("string").alias("new_line")),
+             new.select(*SUBJECT, F.lit(None).cast("string").alias("old_line"), F.col("line").alias("new_line"))]
+    lines = sides[0].unionByName(sides[1]).groupBy(*SUBJECT).agg(
+        F.max("old_line").alias("old_line"), F.max("new_line").alias("new_line"))
+    return lines.where(~F.col("old_line").eqNullSafe(F.col("new_line"))).select("query", "old_line", "new_line")
+
+
+def deliver_with_answers(spark: SparkSession, table_path: str, delivery: DataFrame, answers_path: str) -> DataFrame:
+    """Replace the months that ``delivery`` touches in a flight table and bring the published answers up to date.
+
+    Returns the answer lines that changed: query, old_line and new_line.  Only folders
+    ``<answers_path>/query=<name>`` of queries with changed lines are rewritten.  The
+    table, as ``write_whole_table`` writes it, is changed last: until then a run that failed can
+    be repeated and finds the same changes.
+    """
+    if set(DELIVERY_COLUMNS) & set(spark.read.parquet(table_path).columns):
+        raise ValueError(f"{table_path} is kept by delivery; load new files with the loader that wrote it")
+    store = scratch_path(spark, "answer-changes")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{store}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{store}/{name}")
+
+    delivery = stored(delivery.select(*FLIGHT_COLUMNS), "delivery")
+    flights = read_flight_table(spark, table_path)
+    new = stored(answer_lines_by_subject(replace_delivered_months(flights, delivery)), "new")
+    changes = stored(changed_lines(answer_lines_by_subject(flights), new), "changes")
+    for row in changes.select("query").distinct().collect():  # four at most
+        write_lines(new.where(F.col("query") == row["query"]), f"{answers_path.rstrip('/')}/query={row['query']}", mode="overwrite")
+    write_flight_table(delivery, table_path)
+    return changes
+
+
+def answer_changes_after_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answer lines that change when the raw monthly files replace their months of the flight table."""
+    base = scratch_path(spark, "delivered-answers")
+    write_whole_table(read_flights(spark, tables_dir), f"{base}/flights")
+    delivery = raw_csv.clean_raw_lines(read_raw_lines(spark, tables_dir))
+    return deliver_with_answers(spark, f"{base}/flights", delivery, f"{base}/answers")
