@@ -2,11 +2,12 @@
 
 A document first has to pass fixed rules on length and repetition.  Then its
 character classes and its share of common words are compared, as histograms,
-with those of each reference language by the Jensen-Shannon distance (0 equal,
+with those of reference languages by the Jensen-Shannon distance (0 equal,
 1 disjoint).  The references are sums over all documents of the corpus that
 are marked with the language and pass the fixed rules; a second sum leaves out
 those that the first one rejects.  A document is kept if it is near enough to
-any one language.
+its own language or to any one whose common words are listed here, since marks can be wrong.
+A language that is rare in the corpus has no reference, and its documents are not rejected for that.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ MIN_WORDS_FOR_COMMON = 50
 MAX_CHARACTER_DISTANCE = (0.14, 0.7)
 MAX_WORD_DISTANCE = (0.12, 1.8)
 
+#: Least share of the corpus's words for a language to get a reference, so that there are 1,000 at most.
+MIN_LANGUAGE_SHARE = 0.001
+
 _CLASS = np.full(256, CLASSES.index("other"), dtype=np.uint8)
 for _name, _bytes in (("lower", bytes(range(97, 123))), ("upper", bytes(range(65, 91))), ("digit", b"0123456789"),
                       ("stop", b".,;:"), ("mark", b"!?"), ("symbol", SYMBOLS), ("accented", bytes(range(0xC2, 0xF5)))):
@@ -135,43 +139,55 @@ def distance_limit(limit: tuple[float, float], n_words: np.ndarray) -> np.ndarra
 
 
 def language_references(rows: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Character and common-word distributions per reference language, over all given rows."""
+    """Character and common-word distributions of every listed or frequent language, over all given rows."""
     def total(column: str, size: int) -> Column:
         return F.array(*[F.sum(F.col(column)[i]) for i in range(size)]).alias(column)
 
-    sums = (rows.where(F.col("lang").isin(list(COMMON_WORDS))).groupBy("lang")
-            .agg(total("characters", len(CLASSES)), total("common", len(_VOCABULARY) + 1)))
+    enough = rows.agg(F.sum("n_words")).scalar() * MIN_LANGUAGE_SHARE
+    sums = (rows.where(F.col("lang").isNotNull()).groupBy("lang")
+            .agg(F.sum("n_words").alias("words"), total("characters", len(CLASSES)), total("common", len(_VOCABULARY) + 1))
+            .where(F.col("lang").isin(list(COMMON_WORDS)) | (F.col("words") >= enough)))
     return {r["lang"]: tuple([n / max(1, sum(r[c])) for n in r[c]] for c in ("characters", "common"))
-            for r in sums.collect()}  # one row per language of COMMON_WORDS at most
+            for r in sums.collect()}  # bounded by MIN_LANGUAGE_SHARE
 
 
 def near_any(references: dict[str, tuple[list[float], list[float]]], letters: np.ndarray, words: np.ndarray,
-             size: np.ndarray) -> np.ndarray:
-    """Whether both histograms of each text are near those of any one language; true without references."""
-    verdict = np.full(len(size), not references)
-    for letter_shares, word_shares in references.values():
-        words_fit = (size < MIN_WORDS_FOR_COMMON) | (
-            jensen_shannon(words, word_shares) <= distance_limit(MAX_WORD_DISTANCE, size))
-        verdict |= words_fit & (jensen_shannon(letters, letter_shares) <= distance_limit(MAX_CHARACTER_DISTANCE, size))
+             size: np.ndarray, langs: np.ndarray) -> np.ndarray:
+    """Whether both histograms of each text are near those of its own or any one listed language.
+
+    True as well for texts marked with a language that has no reference, and for all without any reference.
+    """
+    verdict = np.array([not references or lang is not None and lang not in references for lang in langs], dtype=bool)
+    for language, (letter_shares, word_shares) in references.items():
+        rows = np.flatnonzero(~verdict & ((language in COMMON_WORDS) | (langs == language)))
+        words_fit = (size[rows] < MIN_WORDS_FOR_COMMON) | (
+            jensen_shannon(words[rows], word_shares) <= distance_limit(MAX_WORD_DISTANCE, size[rows]))
+        letters_fit = jensen_shannon(letters[rows], letter_shares) <= distance_limit(MAX_CHARACTER_DISTANCE, size[rows])
+        verdict[rows] = words_fit & letters_fit
     return verdict
 
 
 def near_a_language(references: dict[str, tuple[list[float], list[float]]]) -> Column:
-    """``near_any`` over the columns of ``MEASURES``."""
+    """``near_any`` over the columns of ``MEASURES`` and ``lang``."""
     @F.pandas_udf("boolean")
-    def near(characters: pd.Series, common: pd.Series, n_words: pd.Series) -> pd.Series:
+    def near(characters: pd.Series, common: pd.Series, n_words: pd.Series, lang: pd.Series) -> pd.Series:
         if not len(n_words):
             return pd.Series([], dtype=bool)
-        return pd.Series(near_any(references, np.stack(characters), np.stack(common), n_words.to_numpy()))
+        return pd.Series(near_any(references, np.stack(characters), np.stack(common), n_words.to_numpy(), objects(lang)))
+
+    return near("characters", "common", "n_words", F.col("lang").cast("string"))
+
 
-    return near("characters", "common", "n_words")
+def objects(texts: pd.Series) -> np.ndarray:
+    """Texts as an array of objects, in which missing ones are None."""
+    return np.array([text if isinstance(text, str) else None for text in texts] + [None], dtype=object)[:-1]
 
 
 def corpus_references(counts: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
     """References from all sound documents, then from those of them that are near the first references."""
     sound = counts.where(~base_failed())
     references = language_references(sound)
-    return language_references(sound.where(near_a_language(references))) or references
+    return references | language_references(sound.where(near_a_language(references)))
 
 
 def judged(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -198,13 +214,13 @@ def kept_documents(docs: DataFrame) -> DataFrame:
     references = corpus_references(stored(measured(docs, ["lang"]), "text-measures"))
 
     @F.pandas_udf("boolean")
-    def keep(texts: pd.Series) -> pd.Series:
+    def keep(texts: pd.Series, langs: pd.Series) -> pd.Series:
         if not len(texts):
             return pd.Series([], dtype=bool)
         counts = [measure(data or b"") for data in texts]
         size, repeated = np.array([c[0] for c in counts]), np.array([c[4] for c in counts])
         sound = (size >= MIN_WORDS) & (repeated * 100 <= size * round(MAX_REPEATED * 100))
         return pd.Series(sound & near_any(references, np.array([c[5] for c in counts]),
-                                          np.array([c[6] for c in counts]), size))
+                                          np.array([c[6] for c in counts]), size, objects(langs)))
 
-    return docs.where(keep(F.col("text").cast("binary")))
+    return docs.where(keep(F.col("text").cast("binary"), F.col("lang").cast("string")))

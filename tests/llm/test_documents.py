@@ -52,6 +52,25 @@ def test_rule_counts_equal_a_plain_version(docs, no_docs):
     assert text_rules.kept_documents(docs).columns == docs.columns
 
 
+def test_no_text_is_rejected_for_a_language_without_reference(spark):
+    # made-up texts: English prose, two other alphabets, one frequent and one rare, and digits marked as either
+    rng = np.random.default_rng(4)
+
+    def text(words, count=400):
+        return " ".join(rng.choice(words.split(), count))
+
+    english = text_rules.COMMON_WORDS["en"] + " house river walking under seven people came home early with bread"
+    greek = "\u03ba\u03b1\u03b9 \u03c4\u03bf \u03b4\u03b5\u03bd \u03c3\u03c0\u03af\u03c4\u03b9 \u03bd\u03b5\u03c1\u03cc \u03b4\u03c1\u03cc\u03bc\u03bf\u03c2 \u03ae\u03bb\u03b9\u03bf\u03c2 \u03b8\u03ac\u03bb\u03b1\u03c3\u03c3\u03b1"
+    digits = "1 22 333 4444 5 66 777 8888 99 1010"
+    rows = ([(k, text(english), "en") for k in range(1500)] + [(2000 + k, text(greek), "el") for k in range(300)]
+            + [(3000, text("\u0434\u043e\u043c \u0432\u043e\u0434\u0430 \u0438 \u043d\u0435 \u0441\u043e\u043b\u043d\u0446\u0435 \u0434\u043e\u0440\u043e\u0433\u0430 \u043c\u043e\u0440\u0435 \u0445\u043b\u0435\u0431"), "ru"),
+               (4000, text(digits), "en"), (4001, text(digits), "el"), (4002, text(digits), None)])
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    rejected = {r.doc_id for r in text_rules.judge_documents(docs).where("not kept").collect()}
+    assert rejected == {4000, 4001, 4002}
+    assert {r[0] for r in docs.select("doc_id").exceptAll(text_rules.kept_documents(docs).select("doc_id")).collect()} == rejected
+
+
 def test_copies_are_grouped_and_one_stays(spark, docs, no_docs):
     groups = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
     assert groups == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 4, 6: 4, 7: 7, 8: 8, 9: 9, 10: 10}
