@@ -9,14 +9,81 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.columns import in_year, operated_with
 from aerolag.operators.itineraries import AFTERNOON, MORNING, best_leg_per_day
-from aerolag.session import scratch_path
 
-_TRIPS = "origin string, dest string, leg1_date date, stopovers array<string>, total_delay double"
+_TRIPS = "origin string, dest string, leg1_date date, legs int, stopovers array<string>, total_delay double"
+_NO_TRIPS = pa.schema([("origin", pa.string()), ("dest", pa.string()), ("leg1_date", pa.date32()), ("legs", pa.int32()),
+                       ("stopovers", pa.list_(pa.string())), ("total_delay", pa.float64())])
+#: Start dates are dealt over this many tasks.
+TASKS = 128
+
+
+def _one_leg_more(ends: np.ndarray, totals: np.ndarray, stops: np.ndarray, onward: tuple[np.ndarray, ...]) -> tuple:
+    """The best trips of one origin and start date with one more leg, as ends, totals and stops.
+
+    ``ends`` are airports as numbers in code order, ``stops`` has a row per stopover. ``onward`` holds
+    the next legs, from, to and delay, sorted by where they go.
+    """
+    start, to, delay = onward
+    place = np.full(max(ends.max(), start.max(initial=0)) + 1, -1)
+    place[ends] = np.arange(len(ends))
+    met = place[start] >= 0
+    at, to = place[start[met]], to[met]
+    if not len(at):
+        return ends[:0], totals[:0], np.vstack([stops, ends])[:, :0]
+    total = totals[at] + delay[met]
+    by_stops = np.lexsort([ends, *stops[::-1]])
+    rank = np.empty(len(ends), dtype=np.int64)
+    rank[by_stops] = np.arange(len(ends))
+    groups = np.flatnonzero(np.r_[True, to[1:] != to[:-1]])
+    least = np.fmin.reduceat(total, groups)
+    of_group = np.repeat(least, np.diff(np.r_[groups, len(to)]))
+    tied = (total == of_group) | np.isnan(of_group)
+    best = by_stops[np.minimum.reduceat(np.where(tied, rank[at], len(ends)), groups)]
+    return to[groups], least, np.vstack([stops[:, best], ends[best]])
+
+
+def _trips_of_day(max_legs: int):
+    def trips(key: tuple, first: pa.Table, later: pa.Table) -> pa.Table:
+        codes = pa.chunked_array([c for t in (first, later) for name in ("origin", "dest") for c in t[name].chunks], pa.string())
+        codes = pc.unique(codes).drop_null()
+        codes = codes.take(pc.sort_indices(codes))
+        named = pa.concat_arrays([codes, pa.nulls(1, pa.string())])  # the last number stands for a null code
+
+        def numbers(column):
+            return pc.fill_null(pc.index_in(column, value_set=codes), len(codes)).to_numpy().astype(np.int64)
+
+        start, to, delay, leg = numbers(later["origin"]), numbers(later["dest"]), later["arr_delay"].to_numpy(), later["leg"].to_numpy()
+        by_end = np.argsort(to, kind="stable")
+        onward = {k: tuple(c[by_end][leg[by_end] == k] for c in (start, to, delay)) for k in range(2, max_legs + 1)}
+        origins, dests, delays = numbers(first["origin"]), numbers(first["dest"]), first["arr_delay"].to_numpy()
+        by_origin = np.argsort(origins, kind="stable")
+        found: dict[int, list] = {legs: [] for legs in onward}
+        for mine in np.split(by_origin, np.flatnonzero(np.diff(origins[by_origin])) + 1):
+            ends, totals, stops = dests[mine], delays[mine], np.empty((0, len(mine)), dtype=np.int64)
+            for legs in onward if len(mine) else ():
+                ends, totals, stops = _one_leg_more(ends, totals, stops, onward[legs])
+                if not len(ends):
+                    break
+                found[legs].append((np.full(len(ends), origins[mine[0]]), ends, totals, stops))
+        tables = [_NO_TRIPS.empty_table()]
+        for legs, parts in found.items():
+            if parts:
+                origin, ends, totals, stops = (np.concatenate(part, axis=-1) for part in zip(*parts))
+                n, each = len(ends), legs - 1
+                stopovers = pa.ListArray.from_arrays(np.arange(0, n * each + 1, each, dtype=np.int32), named.take(pa.array(stops.T.ravel())))
+                tables.append(pa.table([named.take(pa.array(origin)), named.take(pa.array(ends)), pa.repeat(key[0], n),
+                                        pa.array(np.full(n, legs, dtype=np.int32)), stopovers, pa.array(totals)], schema=_NO_TRIPS))
+        return pa.concat_tables(tables)
+
+    return trips
 
 
 def best_trips_by_legs(flights: DataFrame, year: int = 2008, gap_days: int = 2, cutoff: int = 1200,
@@ -28,29 +95,20 @@ def best_trips_by_legs(flights: DataFrame, year: int = 2008, gap_days: int = 2,
     the first list of stopovers counts.  Trips may start or end at a null code but not change there.
 
     A trip of n legs is the best trip of n - 1 legs to its last stopover and one more
-    leg, so each step keeps one row per origin, destination and date and is stored
-    before the next one reads it.
+    leg.  Trips of different start dates have nothing to do with each other: each date's best legs, at most one
+    per route and leg of the trip, meet in one group, which adds leg after leg.
     """
     if max_legs < 2:
         raise ValueError("max_legs must be at least 2")
-    spark, store = flights.sparkSession, scratch_path(flights.sparkSession, "trips-by-legs")
     best = best_leg_per_day(flights, year, cutoff)
-    onward = best.where((F.col("half") == AFTERNOON) & F.col("origin").isNotNull()).select(
-        F.col("origin").alias("stop"), F.col("dest").alias("next"), F.col("flight_date").alias("next_date"),
-        F.col("arr_delay").alias("next_delay"))
-    trips = best.where(F.col("half") == MORNING).select(
-        "origin", "dest", F.col("flight_date").alias("leg1_date"), F.array().cast("array<string>").alias("stopovers"),
-        F.col("arr_delay").alias("total_delay"))
-    for legs in range(2, max_legs + 1):
-        met = (trips["dest"] == onward["stop"]) & (onward["next_date"] == F.date_add("leg1_date", gap_days * (legs - 1)))
-        longer = trips.join(onward, met).groupBy("origin", F.col("next").alias("dest"), "leg1_date").agg(F.min(F.struct(
-            (F.col("total_delay") + F.col("next_delay")).alias("total_delay"),
-            F.array_append("stopovers", F.col("stop")).alias("stopovers"))).alias("best"))
-        trips = longer.select("origin", "dest", "leg1_date", "best.stopovers", "best.total_delay")
-        trips.write.parquet(f"{store}/legs={legs}")
-        trips = spark.read.schema(_TRIPS).parquet(f"{store}/legs={legs}")
-    stored = spark.read.schema(f"{_TRIPS}, legs int").option("basePath", store).parquet(store)
-    return stored.select("origin", "dest", "leg1_date", "legs", "stopovers", "total_delay")
+    first = best.where(F.col("half") == MORNING).select("origin", "dest", F.col("flight_date").alias("leg1_date"), "arr_delay")
+    starts = F.array(*[F.struct(F.lit(leg).alias("leg"), F.date_sub("flight_date", gap_days * (leg - 1)).alias("leg1_date"))
+                       for leg in range(2, max_legs + 1)])
+    later = best.where((F.col("half") == AFTERNOON) & F.col("origin").isNotNull()).select(
+        "origin", "dest", "arr_delay", F.inline(starts))
+    return (first.repartition(TASKS, "leg1_date").groupBy("leg1_date")
+            .cogroup(later.repartition(TASKS, "leg1_date").groupBy("leg1_date"))
+            .applyInArrow(_trips_of_day(max_legs), _TRIPS))
 
 
 def plan_trips_from_history(flights: DataFrame, year: int = 2008, gap_days: int = 2, cutoff: int = 1200) -> DataFrame:

@@ -39,6 +39,12 @@ def test_trips_by_legs_equal_full_enumeration(spark):
     assert {(r.origin, r.dest, r.leg1_date, r.legs): (r.total_delay, r.stopovers) for r in rows} == expected
 
 
+def test_legs_are_added_without_a_row_per_pair_of_legs(spark, capsys):
+    trip_plans.best_trips_by_legs(some_flights(spark, 9, 1, ["2008-03-01"])).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in plan and "Join" not in plan
+
+
 def test_trip_jobs_match_sql(spark, small_dir):
     assert_matches_sql(jobs.best_trips_up_to_four_legs(spark, small_dir), small_dir, jobs.BEST_TRIPS_UP_TO_FOUR_LEGS_SQL)
     assert_matches_sql(jobs.plan_trips_from_history(spark, small_dir), small_dir, jobs.PLAN_TRIPS_FROM_HISTORY_SQL)
