@@ -11,7 +11,6 @@ nor skips lines.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerolag.functions.columns import event_time_of
 from aerolag.functions.rows import keep_rows
 from aerolag.sources.flight_lines import with_parsed_record
+from aerolag.streaming.file_marks import lines_in_time, mark_files, parsed_by_file
 
 
 def _start(lines: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool,
@@ -40,7 +40,6 @@ def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # --- disruption episodes ------------------------------------------------------------
 
 _EPISODES = "origin string, episode_start timestamp, episode_end timestamp, disrupted bigint, cancelled bigint"
-_MARK = "latest date, late_lines bigint"
 
 
 def join_episodes(parts: DataFrame, gap_minutes: int) -> DataFrame:
@@ -61,35 +60,27 @@ def start_disruption_episodes(lines: DataFrame, output_dir: str, checkpoint_dir:
     """Find each origin's longest runs of disrupted departures, each at most ``gap_minutes`` after the one before.
 
     A departure is disrupted if it was cancelled or left ``delay_minutes`` late or more.  The watermark
-    of a batch is the latest flight date of all earlier batches minus ``lateness_days``; lines
+    of a file is the latest flight date of all earlier files minus ``lateness_days``; lines
     dated before it are counted and ignored.  An episode that no line in time can lengthen any more is marked final
     and not carried on, so the state covers little more than ``lateness_days``.
     """
     spark, base = lines.sparkSession, output_dir.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = keep_rows(with_parsed_record(batch), F.col("reason").isNull() & F.col("flight_date").isNotNull(),
-                          ["origin", "flight_date", "crs_dep_time", "dep_delay", "cancelled"]).persist()
+        parsed = parsed_by_file(batch, ["origin", "flight_date", "crs_dep_time", "dep_delay", "cancelled"]).persist()
         try:
-            renew(dated, batch_id)
+            renew(parsed, batch_id)
         finally:
-            dated.unpersist()
-
-    def renew(dated: DataFrame, batch_id: int) -> None:
-        earlier = (spark.read.schema(_MARK).parquet(f"{base}/marks/batch_id={batch_id - 1}").first()["latest"]
-                   if batch_id else None)
-        watermark = earlier and earlier - dt.timedelta(days=lateness_days)
-        mark = F.lit(watermark).cast("date")
-        dated.agg(F.greatest(F.max("flight_date"), F.lit(earlier).cast("date")).alias("latest"),
-                  F.count(F.when(F.col("flight_date") < mark, 1)).alias("late_lines")) \
-            .write.mode("overwrite").parquet(f"{base}/marks/batch_id={batch_id}")
+            parsed.unpersist()
 
+    def renew(parsed: DataFrame, batch_id: int) -> None:
+        marks = mark_files(parsed, base, batch_id, lateness_days)
+        mark = F.lit(marks.agg(F.max("watermark")).first()[0]).cast("date")
         time = F.col("crs_dep_time")
-        in_time = F.coalesce(F.col("flight_date") >= mark, F.lit(True))
         moment = F.timestamp_seconds(F.unix_seconds(event_time_of("flight_date"))
                                      + F.floor(time / 100) * 3600 + time % 100 * 60)
-        moments = (dated.where(in_time & time.between(1, 2400) & (time % 100 < 60)
-                               & (F.col("cancelled") | (F.col("dep_delay") >= delay_minutes)))
+        moments = (lines_in_time(parsed, marks).where(time.between(1, 2400) & (time % 100 < 60)
+                                                         & (F.col("cancelled") | (F.col("dep_delay") >= delay_minutes)))
                    .groupBy("origin", moment.alias("episode_start"))
                    .agg(F.count(F.lit(1)).alias("disrupted"), F.count(F.when(F.col("cancelled"), 1)).alias("cancelled"))
                    .withColumn("episode_end", F.col("episode_start")))
@@ -109,7 +100,7 @@ def read_disruption_episodes(spark: SparkSession, output_dir: str, final_only: b
     stored = _batches(spark, f"{base}/state", f"{_EPISODES}, final boolean")
     keep = F.col("final")
     if not final_only:
-        latest = _batches(spark, f"{base}/marks", _MARK).agg(F.max("batch_id")).scalar()
+        latest = _batches(spark, f"{base}/marks", "number bigint").agg(F.max("batch_id")).scalar()
         keep = keep | (F.col("batch_id") == latest)
     return stored.where(keep).select("origin", "episode_start", "episode_end", "disrupted", "cancelled")
 
