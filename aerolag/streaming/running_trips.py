@@ -49,14 +49,13 @@ def _renewed_trips(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         return
     state.update(([second for second, _ in best], [airport for _, airport in best],
                   [delay for delay, _ in best.values()], [time for _, time in best.values()]))
-    first = [(airport, *best[False, airport]) for second, airport in best if not second]
-    second = [(airport, *best[True, airport]) for second, airport in best if second]
-    for origin, delay1, time1 in first:
-        renewed = second if (False, origin) in better else [leg for leg in second if (True, leg[0]) in better]
-        if renewed:
-            dests, delays, times = zip(*renewed)
-            yield pd.DataFrame({"origin": origin, "via": via, "dest": dests, "leg1_date": day, "leg1_dep_time": time1,
-                                "leg1_arr_delay": delay1, "leg2_dep_time": times, "leg2_arr_delay": delays})
+    first = [(airport, *leg, (second, airport) in better) for (second, airport), leg in best.items() if not second]
+    second = [(airport, *leg, (second, airport) in better) for (second, airport), leg in best.items() if second]
+    renewed = [(origin, via, dest, day, time1, delay1, time2, delay2) for origin, delay1, time1, new1 in first
+               for dest, delay2, time2, new2 in second if new1 or new2]
+    if renewed:
+        yield pd.DataFrame(renewed, columns=["origin", "via", "dest", "leg1_date", "leg1_dep_time", "leg1_arr_delay",
+                                             "leg2_dep_time", "leg2_arr_delay"])
 
 
 def start_running_trips(lines: DataFrame, output_dir: str, checkpoint_dir: str, year: int = YEAR,
