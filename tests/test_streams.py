@@ -95,7 +95,7 @@ def test_running_trips_equal_the_batch_answer_in_any_order(spark, scratch):
 
 def test_each_file_gets_its_own_answers_however_many_are_taken_at_once(spark, scratch):
     for k in range(4):
-        land(f"{scratch}/a", f"f{k}", k, some_lines(60, k))
+        land(f"{scratch}/a", f"f{k}", k, some_lines(300, k))
     answers = []
     for taken in (3, None):
         out = f"{scratch}/{taken}"
