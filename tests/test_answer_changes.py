@@ -7,7 +7,8 @@ from collections import Counter
 
 import pytest
 
-from aerolag.operators.rendering import answer_lines
+from aerolag.operators.itineraries import best_two_leg_trips
+from aerolag.operators.rendering import answer_lines, itinerary_lines, itinerary_lines_of_legs, leg_texts
 from aerolag.plans.answers import answer_changes_after_delivery, deliver_with_answers
 from aerolag.sinks.flight_table import read_flight_table, replace_delivered_months, write_whole_table
 from aerolag.sinks.lines import read_answers, write_answers
@@ -64,3 +65,18 @@ def test_changes_over_stored_tables(spark, small_dir):
     gone = Counter((r["query"], r.old_line) for r in changes if r.old_line is not None)
     come = Counter((r["query"], r.new_line) for r in changes if r.new_line is not None)
     assert changes and not gone - before and before - gone + come == after
+
+
+def test_trips_made_of_leg_texts_have_the_itinerary_lines(spark):
+    flights = flights_df(spark, FLIGHTS)
+    got = itinerary_lines_of_legs(leg_texts(flights), ["text"]).collect()
+    assert got and norm_rows(got) == norm_rows(itinerary_lines(best_two_leg_trips(flights)).collect())
+
+
+def test_lines_of_one_folder_are_gathered_before_they_are_written(spark, scratch):
+    answers = spark.range(0, 400, 1, 8).selectExpr("id % 2 AS day", "'trips' AS query", "CAST(id AS string) AS line")
+    write_answers(answers, f"{scratch}/answers")
+    for day in (0, 1):
+        files = os.listdir(f"{scratch}/answers/day={day}/query=trips")
+        assert len([f for f in files if f.startswith("part-")]) == 1
+    assert read_answers(spark, f"{scratch}/answers", "day bigint").count() == 400
