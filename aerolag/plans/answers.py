@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolag.functions.columns import FLIGHT_COLUMNS
-from aerolag.operators.rendering import answer_lines, answer_lines_by_subject
+from aerolag.operators.rendering import ITINERARIES, answer_lines, itinerary_lines_of_legs, leg_texts, ranking_lines_by_subject
 from aerolag.session import scratch_path
 from aerolag.sinks.flight_table import (DELIVERY_COLUMNS, read_flight_table, replace_delivered_months, write_flight_table,
                                         write_whole_table)
@@ -80,20 +80,18 @@ def answers_from_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer_archives(read_archives(spark, tables_dir), scratch_path(spark, "archive-answers"))
 
 
-SUBJECT = ["query", "origin", "dest", "via", "leg1_date"]
+SUBJECT = ["query", "origin", "dest"]
+LEG = ["origin", "dest", "flight_date", "half"]
 
 
-def changed_lines(old: DataFrame, new: DataFrame) -> DataFrame:
-    """query, old_line, new_line of every subject whose line is new, gone or different.
+def old_and_new(old: DataFrame, new: DataFrame, keys: list[str], text: str) -> DataFrame:
+    """``keys``, old_line, new_line: the ``text`` that each side has for a key, null if none.
 
-    Both sides have the columns of ``answer_lines_by_subject``.  They meet in one
-    aggregation, in which null codes are equal.
+    Both sides have a key once.  They meet in one aggregation, in which null codes are equal.
     """
-    sides = [old.select(*SUBJECT, F.col("line").alias("old_line"), F.lit(None).cast("string").alias("new_line")),
-             new.select(*SUBJECT, F.lit(None).cast("string").alias("old_line"), F.col("line").alias("new_line"))]
-    lines = sides[0].unionByName(sides[1]).groupBy(*SUBJECT).agg(
-        F.max("old_line").alias("old_line"), F.max("new_line").alias("new_line"))
-    return lines.where(~F.col("old_line").eqNullSafe(F.col("new_line"))).select("query", "old_line", "new_line")
+    sides = [old.select(*keys, F.col(text).alias("old_line"), F.lit(None).cast("string").alias("new_line")),
+             new.select(*keys, F.lit(None).cast("string").alias("old_line"), F.col(text).alias("new_line"))]
+    return sides[0].unionByName(sides[1]).groupBy(*keys).agg(F.max("old_line").alias("old_line"), F.max("new_line").alias("new_line"))
 
 
 def deliver_with_answers(spark: SparkSession, table_path: str, delivery: DataFrame, answers_path: str) -> DataFrame:
@@ -114,10 +112,16 @@ def deliver_with_answers(spark: SparkSession, table_path: str, delivery: DataFra
 
     delivery = stored(delivery.select(*FLIGHT_COLUMNS), "delivery")
     flights = read_flight_table(spark, table_path)
-    new = stored(answer_lines_by_subject(replace_delivered_months(flights, delivery)), "new")
-    changes = stored(changed_lines(answer_lines_by_subject(flights), new), "changes")
+    renewed = replace_delivered_months(flights, delivery)
+    rankings = stored(old_and_new(ranking_lines_by_subject(flights), ranking_lines_by_subject(renewed), SUBJECT, "line"), "rankings")
+    # trips far outnumber their legs: only legs are compared and stored, and every trip is made with both its lines
+    legs = stored(old_and_new(leg_texts(flights), leg_texts(renewed), LEG, "text"), "legs")
+    trips = itinerary_lines_of_legs(legs, ["old_line", "new_line"]).withColumn("query", F.lit(ITINERARIES))
+    answers = rankings.select("query", "old_line", "new_line").unionByName(trips)
+    changes = stored(answers.where(~F.col("old_line").eqNullSafe(F.col("new_line"))), "changes")
     for row in changes.select("query").distinct().collect():  # four at most
-        write_lines(new.where(F.col("query") == row["query"]), f"{answers_path.rstrip('/')}/query={row['query']}", mode="overwrite")
+        lines = answers.where((F.col("query") == row["query"]) & F.col("new_line").isNotNull())
+        write_lines(lines.select(F.col("new_line").alias("line")), f"{answers_path.rstrip('/')}/query={row['query']}", mode="overwrite")
     write_flight_table(delivery, table_path)
     return changes
 
