@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from aerolag.sources.flight_lines import with_parsed_record
 
 FILE = ["file_time", "file_name"]
-_MARKS = ("file_time timestamp, file_name string, number bigint, latest date, watermark date, "
-          "late_lines bigint, dated_lines bigint")
+_NUMBERS = "file_time timestamp, file_name string, number bigint"
+_MARKS = f"{_NUMBERS}, latest date, watermark date, late_lines bigint, dated_lines bigint"
 
 
 def parsed_by_file(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -26,6 +26,21 @@ def parsed_by_file(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_parsed_record(lines).select(*FILE, good.alias("good"), *[F.when(good, F.col(c)).alias(c) for c in columns])
 
 
+def number_files(lines: DataFrame, base: str, batch_id: int) -> DataFrame:
+    """file_time, file_name and number of a micro-batch's files, for answers that need no watermark.
+
+    Numbers go on from the micro-batch before and are written as in ``mark_files``; the lines need not be parsed.
+    """
+    spark, path = lines.sparkSession, f"{base}/marks/batch_id="
+    before = read_marks(spark, f"{path}{batch_id - 1}").agg(F.max("number")).first()[0] if batch_id else -1
+    # one row per file
+    number = (F.row_number().over(Window.orderBy(*FILE)) + before).cast("bigint")
+    start = spark.createDataFrame([(None, None, before)], _NUMBERS)
+    (lines.select(*FILE).distinct().select(*FILE, number.alias("number")).unionByName(start)
+     .write.mode("overwrite").parquet(f"{path}{batch_id}"))
+    return spark.read.schema(_NUMBERS).parquet(f"{path}{batch_id}").where(F.col("file_name").isNotNull())
+
+
 def mark_files(parsed: DataFrame, base: str, batch_id: int, lateness_days: int = 30) -> DataFrame:
     """Number the files of a micro-batch and write their marks to ``<base>/marks/batch_id=<n>``.
 
