@@ -13,7 +13,8 @@ only when it beats the simple one on unseen days.
   model is a small table of offsets.
 * Cancellation: a Spark ML pipeline (string indexing, one-hot encoding,
   regularised logistic regression) on carrier, origin, destination,
-  departure hour and month.  If it does not beat the training cancellation
+  departure hour and month.  Flights that agree in all of these are one weighted
+  row, so training reads combinations, not flights.  If it does not beat the training cancellation
   rate on the held-out days, the constant rate is used.
 
 Models are saved under a folder and loaded back for later scoring.
@@ -180,18 +181,23 @@ def _cancel_features(df: DataFrame) -> DataFrame:
               .withColumn("label", F.when(F.col("cancelled"), 1.0).otherwise(0.0)))
 
 
+def _counted(features: DataFrame) -> DataFrame:
+    """One row per combination of categories and label, with its number of flights."""
+    return features.groupBy(*CANCEL_CATEGORIES, "label").agg(F.count(F.lit(1)).cast("double").alias("flights"))
+
+
 def cancellation_pipeline(reg_param: float = 0.01) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CANCEL_CATEGORIES]
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CANCEL_CATEGORIES],
                             outputCols=[f"{c}_v" for c in CANCEL_CATEGORIES], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in CANCEL_CATEGORIES], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="flights", regParam=reg_param,
                             elasticNetParam=0.0, maxIter=50)
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
 def _brier(scored: DataFrame, p: F.Column) -> float:
-    return scored.agg(F.avg((p - F.col("label")) ** 2)).first()[0]
+    return scored.agg(F.sum(F.col("flights") * (p - F.col("label")) ** 2) / F.sum("flights")).first()[0]
 
 
 def fit_cancellation(flights: DataFrame, cutoff: _dt.date = _START) -> tuple[PipelineModel | None, float]:
@@ -199,13 +205,13 @@ def fit_cancellation(flights: DataFrame, cutoff: _dt.date = _START) -> tuple[Pip
     train = _cancel_features(flights.where(_before(cutoff)))
     rate = train.agg(F.avg("label")).first()[0] or 0.0
     split = _validation_cutoff(train)
-    early, late = train.where(_before(split)), train.where(~_before(split))
-    early_rate = early.agg(F.avg("label")).first()[0] or 0.0
+    early, late = _counted(train.where(_before(split))), _counted(train.where(~_before(split)))
+    early_rate = early.agg(F.sum(F.col("flights") * F.col("label")) / F.sum("flights")).first()[0] or 0.0
     trial = cancellation_pipeline().fit(early).transform(late)
     model_err = _brier(trial, vector_to_array("probability")[1])
     const_err = _brier(late, F.lit(early_rate))
     if model_err is not None and const_err is not None and model_err <= const_err:
-        return cancellation_pipeline().fit(train), rate
+        return cancellation_pipeline().fit(_counted(train)), rate
     return None, rate
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from aerolag.operators import models
 from aerolag.plans import analytics as jobs
 from aerolag.sources.tables import read_flights
-from tests.helpers import duck
+from tests.helpers import duck, flights_df
 
 
 def test_arrival_delay_beats_the_shifted_departure_baseline(spark, small_dir, scratch):
@@ -46,3 +46,9 @@ def test_cancellation_scores_are_calibrated_enough(spark, small_dir, scratch):
     assert got[0] <= base_brier + 0.001
     model, rate = models.load_cancellation(spark, f"{scratch}/cancel")
     assert 0 < rate < 1
+
+
+def test_cancellation_trains_on_counted_combinations(spark):
+    flights = flights_df(spark, "\n".join(f"{n},AA,B,C,2007-03-0{n % 9 + 1},0805,,,{n % 2}" for n in range(40)))
+    counted = models._counted(models._cancel_features(flights)).select("carrier", "dep_hour_s", "month_s", "label", "flights")
+    assert sorted(map(tuple, counted.collect())) == [("AA", "8", "3", 0.0, 20.0), ("AA", "8", "3", 1.0, 20.0)]
