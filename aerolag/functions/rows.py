@@ -18,3 +18,12 @@ def keep_rows(df: DataFrame, cond: Column, cols: Sequence[Column | str]) -> Data
     """
     fields = [F.col(c) if isinstance(c, str) else c for c in cols]
     return df.select(F.inline(F.when(cond, F.array(F.struct(*fields)))))
+
+
+def dealt_by_value(df: DataFrame) -> DataFrame:
+    """``df`` dealt out by all its columns, for grouping by them.
+
+    Where few rows are equal, grouping inside the tasks that read them saves nothing and
+    holds all they read in memory.  Rows dealt out first are grouped once, a small part in each task.
+    """
+    return df.repartition(*df.columns)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from aerolag.functions.columns import FLIGHT_COLUMNS, date_month, date_year
+from aerolag.functions.rows import dealt_by_value
 from aerolag.functions.text import csv_field, hhmm, iso_date, two_decimals
 from aerolag.session import scratch_path
 
@@ -109,11 +110,11 @@ def month_replacement_preview(flights: DataFrame, delivery: DataFrame) -> DataFr
     year, month, table_rows, delivery_rows, unchanged_rows, removed_rows and
     added_rows.  A record counts as often as it occurs: one that is three times in
     the table and twice in the delivery leaves two rows unchanged and one removed.
-    Both sides are reduced to counted records in one shuffle; nothing is written.
+    Both sides are dealt out by record before they are counted, so no task holds more than its part; nothing is written.
     """
     sides = [_by_touched_months(flights, delivery, "left_semi").select("*", F.lit(1).alias("old"), F.lit(0).alias("new")),
              delivery.select(*FLIGHT_COLUMNS, F.lit(0).alias("old"), F.lit(1).alias("new"))]
-    records = (sides[0].unionByName(sides[1]).groupBy(*FLIGHT_COLUMNS)
+    records = (sides[0].unionByName(sides[1]).repartition(*FLIGHT_COLUMNS).groupBy(*FLIGHT_COLUMNS)
                .agg(F.sum("old").alias("old"), F.sum("new").alias("new")))
     counts = (with_partition_columns(records).groupBy("year", "month")
               .agg(F.sum("old").alias("table_rows"), F.sum("new").alias("delivery_rows"),
@@ -177,7 +178,7 @@ def dedupe_table_in_place(spark: SparkSession, path: str) -> DataFrame:
     staging = scratch_path(spark, "dedupe-staging")
     table = spark.read.parquet(path)
     by_delivery = [c for c in DELIVERY_COLUMNS if c in table.columns]
-    table.select(*FLIGHT_COLUMNS, *by_delivery).distinct().write.mode("overwrite").parquet(staging)
+    dealt_by_value(table.select(*FLIGHT_COLUMNS, *by_delivery)).distinct().write.mode("overwrite").parquet(staging)
     if by_delivery:
         replace_deliveries(spark.read.parquet(staging), [], path)
     else:
