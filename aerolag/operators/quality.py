@@ -1,8 +1,8 @@
 """Data-quality operators: repeats, missing values, malformed codes, rule checks.
 
-Repeats are found by grouping on all nine columns (null-safe, exact text);
-partial aggregation collapses copies inside each task, so even a record
-repeated millions of times costs one shuffled row per task.
+Repeats are found by grouping on all nine columns (null-safe, exact text).
+Nearly all records are different, so they are dealt out by value before they
+are grouped, and no task holds more than its part of them.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolag.functions.columns import FLIGHT_COLUMNS, date_month, date_year, well_formed_airport
+from aerolag.functions.rows import dealt_by_value
 
 NULLABLE = ["flight_num", "carrier", "origin", "dest", "crs_dep_time", "dep_delay", "arr_delay"]
 
@@ -23,12 +24,12 @@ BAD_TIME = "bad_time"
 
 def dedupe_flights(flights: DataFrame) -> DataFrame:
     """One row per distinct flight record (all nine columns, nulls equal)."""
-    return flights.select(*FLIGHT_COLUMNS).distinct()
+    return dealt_by_value(flights.select(*FLIGHT_COLUMNS)).distinct()
 
 
 def duplicate_flight_records(flights: DataFrame) -> DataFrame:
     """The nine columns and copies, for records that occur at least twice."""
-    return (flights.groupBy(*FLIGHT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return (dealt_by_value(flights.select(*FLIGHT_COLUMNS)).groupBy(*FLIGHT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 

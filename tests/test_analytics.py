@@ -127,3 +127,9 @@ def test_rule_violations_by_hand(spark):
     got = sorted((r.flight_num, r.rule) for r in quality.flight_rule_violations(f).collect())
     assert got == [("1", "bad_time"), ("1", "same_airport"), ("2", "code_format"),
                    ("2", "null_code"), ("2", "null_date")]
+
+
+def test_records_are_dealt_out_before_they_are_grouped(spark, tiny_dir):
+    plan = jobs.dedupe_flights(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
