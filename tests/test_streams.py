@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aerolag.operators.itineraries import best_two_leg_trips
 from aerolag.operators.rendering import answer_lines
 from aerolag.sources.flight_lines import parse_flight_lines
+from aerolag.session import listing_by_few_tasks
 from aerolag.streaming.intervals import read_interval_answers, start_interval_answers
 from aerolag.streaming.landing import read_landed_lines, read_landed_lines_batch
 from aerolag.streaming.microbatch import TYPED_OUTPUTS, read_batch_table, start_per_batch_queries
@@ -117,3 +118,11 @@ def test_repeated_lines_are_kept_at_their_first_arrival_only(spark, scratch):
         query.awaitTermination()
         rows = read_deduped(spark, f"{scratch}/{taken}").select("file_name", "line_no", "flight_num").collect()
         assert sorted(map(tuple, rows)) == [("f0", 1, "1"), ("f0", 2, "2"), ("f1", 2, "3")]
+
+
+def test_many_folders_are_listed_by_a_few_tasks_and_the_setting_is_put_back(spark):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    with listing_by_few_tasks(spark):
+        assert int(spark.conf.get(key)) == 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(key) == before
