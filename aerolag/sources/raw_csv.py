@@ -232,8 +232,10 @@ def read_raw_text_files(spark: SparkSession, path: str, path_glob: str = "*.csv"
 
 def split_lines(files: DataFrame, key_col: str, text_col: str) -> DataFrame:
     """Explode whole-file text into (key, line_no, line), numbering lines from 1."""
-    body = F.regexp_replace(F.col(text_col), r"\r?\n\z", "")
-    parts = F.when(F.col(text_col) == F.lit(""), F.array().cast("array<string>")) \
-        .otherwise(F.split(body, r"\r?\n", -1))
-    return (files.select(key_col, F.posexplode(parts).alias("pos", "line"))
+    # plain text functions: a regular expression over a whole text takes several times as long
+    texts = files.select(key_col, F.replace(F.col(text_col), F.lit("\r\n"), F.lit("\n")).alias("text"))
+    text = F.col("text")
+    body = F.when(F.endswith(text, F.lit("\n")), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+    parts = F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
+    return (texts.select(key_col, F.posexplode(parts).alias("pos", "line"))
             .select(key_col, (F.col("pos") + 1).cast("int").alias("line_no"), "line"))

@@ -397,6 +397,17 @@ def test_only_the_last_line_break_ends_a_file(spark):
     assert [r.line for r in raw_csv.split_lines(files, "name", "text").collect()] == ["a", ""]
 
 
+def test_texts_are_split_at_either_line_break_by_plain_text_functions(spark):
+    # made-up texts with mixed and broken line ends
+    texts = {"a\r\nb\nc": ["a", "b", "c"], "a\r\r\nb\r": ["a\r", "b\r"], "\r\n": [""], "\n\r\n": ["", ""], "": [], "é\n€\r\n": ["é", "€"]}
+    lines = raw_csv.split_lines(spark.createDataFrame([(t, t) for t in texts], "name string, text string"), "name", "text")
+    found = {text: [] for text in texts}
+    for row in sorted(lines.collect(), key=lambda r: r.line_no):
+        found[row.name].append(row.line)
+    assert found == texts
+    assert "regexp" not in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_load_report_accounts_for_every_line(spark, scratch):
     # made up: January holds a December line, one without a date and two bad ones; March lacks a column
     header = RAW_2008_1[0]
