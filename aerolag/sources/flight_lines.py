@@ -70,12 +70,14 @@ def with_parsed_record(lines: DataFrame, line_col: str = "line") -> DataFrame:
         "arr_delay": parse_decimal(arr_t),
         "cancelled": F.when(canc_t == "1", F.lit(True)).when(canc_t == "0", F.lit(False)),
     }
-    values_ok = (_parses(date_t, typed["flight_date"]) & _parses(time_t, typed["crs_dep_time"])
-                 & _parses(dep_t, typed["dep_delay"]) & _parses(arr_t, typed["arr_delay"])
-                 & typed["cancelled"].isNotNull())
+    # the reason is made of the parsed columns, so that each field is parsed once
+    parsed = tmp.select("*", *[v.alias(k) for k, v in typed.items()])
+    values_ok = (_parses(date_t, F.col("flight_date")) & _parses(time_t, F.col("crs_dep_time"))
+                 & _parses(dep_t, F.col("dep_delay")) & _parses(arr_t, F.col("arr_delay"))
+                 & F.col("cancelled").isNotNull())
     reason = (F.when(F.size("_f") != 9, F.lit(FIELD_COUNT))
               .when(~values_ok, F.lit(BAD_VALUE)))
-    out = tmp.select("*", *[v.alias(k) for k, v in typed.items()], reason.alias("reason"))
+    out = parsed.select("*", reason.alias("reason"))
     return out.drop("_f")
 
 

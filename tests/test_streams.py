@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerolag.operators.itineraries import best_two_leg_trips
 from aerolag.operators.rendering import answer_lines
-from aerolag.sources.flight_lines import parse_flight_lines
+from aerolag.sources.flight_lines import DATE_PATTERN, parse_flight_lines
 from aerolag.session import listing_by_few_tasks
 from aerolag.streaming.intervals import read_interval_answers, start_interval_answers
 from aerolag.streaming.landing import read_landed_lines, read_landed_lines_batch
@@ -126,3 +126,9 @@ def test_many_folders_are_listed_by_a_few_tasks_and_the_setting_is_put_back(spar
     with listing_by_few_tasks(spark):
         assert int(spark.conf.get(key)) == 4 * spark.sparkContext.defaultParallelism
     assert spark.conf.get(key) == before
+
+
+def test_each_field_of_a_line_is_parsed_once(spark):
+    lines = spark.range(1).select(F.col("id").cast("string").alias("line"))
+    plan = parse_flight_lines(lines, [])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(DATE_PATTERN) == 1
